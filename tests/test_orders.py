@@ -1,0 +1,14 @@
+import pytest
+
+from tidemark import sql
+from tidemark.plans import orders
+
+from conftest import assert_same
+
+
+@pytest.mark.parametrize("name,job", [
+    ("orders_silver", orders.run_orders_silver),
+    ("orders_by_date", orders.run_orders_by_date),
+])
+def test_matches_reference_sql(spark, medium, name, job):
+    assert_same(job(spark, medium), medium, sql.load(name))
