@@ -67,9 +67,16 @@ def rows_of(df):
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=sort_key)
 
 
+# Columns whose values are the load instant and so differ run to run.
+OPEN_COLUMNS = ("processing_time", "ingestion_time")
+
+
 def assert_same(df, folder, sql):
     cols, expected = duck(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    keep = [i for i, c in enumerate(cols) if c not in OPEN_COLUMNS]
+    df = df.select(*[df.columns[i] for i in keep])
+    expected = [tuple(r[i] for i in keep) for r in expected]
     exp = sorted((tuple(norm(v) for v in r) for r in expected), key=sort_key)
     got = rows_of(df)
     assert len(got) == len(exp), (len(got), len(exp))
