@@ -64,6 +64,11 @@ def compact(events: DataFrame, feed: ChangeFeed) -> DataFrame:
     return latest_by(feed.mark(events), list(feed.keys), feed.order())
 
 
+def latest_by_key(marked: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Compaction of events that already carry the delete flag."""
+    return latest_by(marked, list(feed.keys), feed.order())
+
+
 def scd1(events: DataFrame, feed: ChangeFeed, drop: Sequence[str] = ()) -> DataFrame:
     """Current state: one row per key whose winning event is an upsert."""
     winners = compact(events, feed)
