@@ -26,6 +26,16 @@ from pyspark.sql import types as T
 SOURCE_PATH = "_source_path"
 
 
+def relative_path(path: Column | str, root: str) -> Column:
+    """A file's path below ``root`` (any URI form of it), decoded; null for files outside it."""
+    import re
+    from urllib.parse import urlparse
+
+    p = F.url_decode(F.col(path) if isinstance(path, str) else path)
+    base = urlparse(root).path.rstrip("/") if "://" in root or root.startswith("file:") else root.rstrip("/")
+    return F.when(p.contains(base + "/"), F.regexp_extract(p, re.escape(base + "/") + r"(.*)$", 1))
+
+
 def read_files(
     spark: SparkSession,
     path: str | Sequence[str],
