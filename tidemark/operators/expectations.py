@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
@@ -66,21 +66,29 @@ def violation_counts(df: DataFrame, rules: Sequence[Expectation]) -> dict[str, i
     return {r.name: int(row[r.name] or 0) for r in rules}
 
 
-def enforce(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -> tuple[DataFrame, dict[str, int]]:
+def enforce(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -> tuple[DataFrame, Observation]:
     """Apply the rules to ``df``.
 
-    Counts violations of every rule first (one job over only the columns the
-    predicates read), raises :class:`ExpectationFailed` if a fail rule is
-    broken, and otherwise returns the rows that pass every drop rule together
-    with the counts. Counting before returning is what keeps a failed update
-    from writing anything: a ``raise_error`` inside the plan would be pruned
-    or would miss rows that a drop rule removed first.
+    First checks every fail rule with an existence probe
+    (``where(broken).limit(1)``): the filter is pushed below de-duplication
+    and into the scan, so the probe reads only the predicate's columns and
+    stops at the first broken row. A broken fail rule raises
+    :class:`ExpectationFailed` before anything is returned, which is what keeps
+    a failed update from writing anything (a ``raise_error`` inside the plan
+    could be pruned, or miss rows a drop rule removed first).
+
+    Returns the rows that pass every drop rule and an ``Observation`` whose
+    violation counts per warn and drop rule (seen before any drop) are filled
+    in by the same pass that computes the rows.
     """
-    counts = violation_counts(df, rules)
-    failed = {r.name: counts[r.name] for r in rules if r.action == "fail" and counts[r.name] > 0}
-    if failed:
-        raise ExpectationFailed(table, failed)
-    return keep_passing(df, rules), counts
+    for r in rules:
+        if r.action == "fail" and df.where(~r.passed()).limit(1).count():
+            raise ExpectationFailed(table, violation_counts(df, [r]))
+    obs = Observation()
+    counted = [r for r in rules if r.action != "fail"]
+    if counted:
+        df = df.observe(obs, *[F.count_if(~r.passed()).alias(r.name) for r in counted])
+    return keep_passing(df, rules), obs
 
 
 def keep_passing(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
