@@ -68,14 +68,17 @@ def with_neighbor(
     b = "__bucket"
     dfb = df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*_cols(order))
-    rows = dfb.withColumn("__in", shift(payload).over(inner))
+    # The bucket's edge row: its first row when looking forward, its last when looking back.
+    at_edge = (F.lag if direction == "next" else F.lead)(F.lit(1)).over(inner).isNull()
+    rows = dfb.withColumns({"__in": shift(payload).over(inner), "__edge_row": at_edge})
 
-    # First (for next) or last (for prev) row of every (key, bucket), then the
-    # neighbouring bucket's edge per key: this table has one row per bucket.
-    pick = F.min_by if direction == "next" else F.max_by
-    edges = dfb.groupBy(*keys, b).agg(pick(payload, F.struct(*_cols(order))).alias("__edge"))
+    # Edges come from the same windowed rows (one shuffle, reused), one row per
+    # (key, bucket); the neighbouring bucket's edge is found per key over them.
     across = Window.partitionBy(*keys).orderBy(b)
-    edges = edges.select(*keys, b, shift("__edge").over(across).alias("__across"))
-
+    edges = (
+        rows.where("__edge_row")
+        .select(*keys, b, payload.alias("__edge"))
+        .select(*keys, b, shift("__edge").over(across).alias("__across"))
+    )
     joined = rows.join(edges, [*keys, b], "left")
     return joined.withColumn("__n", F.coalesce("__in", "__across")).select(*df.columns, *out_cols)
