@@ -33,7 +33,7 @@ TOP_K = 10
 LATE_AFTER_SECONDS = 86_400
 
 
-def _status_events(spark: SparkSession, folder: str) -> DataFrame:
+def status_events(spark: SparkSession, folder: str) -> DataFrame:
     """Silver status events with a timestamp, with landing lineage for ordering."""
     lines = read_landed(spark, folder, "status_feed", STATUS_COLUMNS)
     ev = orders.status_silver_from(lines, with_lineage=True)
@@ -274,19 +274,19 @@ def late_arrivals_report_from(order_lines: DataFrame, status_lines: DataFrame) -
 
 def run_order_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return order_latest_status_from(_status_events(spark, folder))
+    return order_latest_status_from(status_events(spark, folder))
 
 
 def run_order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return order_status_durations_from(_status_events(spark, folder))
+    return order_status_durations_from(status_events(spark, folder))
 
 
 def run_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return status_transitions_from(run_order_status_durations(spark, folder))
 
 
-def run_orphan_status_events(spark: SparkSession, folder: str) -> DataFrame:
+def run_orphanstatus_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return orphan_status_events_from(
         orders.run_status_silver(spark, folder), orders.run_orders_silver(spark, folder),

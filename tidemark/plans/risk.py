@@ -1,18 +1,21 @@
 """Cancellation risk: a learned score per open order giving the chance it ends cancelled.
 
-Training rows are finished orders (latest status ``delivered`` or
-``canceled``), labelled 1 when cancelled. Features are known when the order is
-placed: store region, notification opt-in, hour of day and weekday, coupon
-use, whether the customer is on file with a valid email, and the customer's
-order count. The model is a logistic regression in a Spark ML pipeline, so
-feature building, fitting and scoring all run distributed.
+Training rows are snapshots of finished orders (latest status ``delivered``
+or ``canceled``, labelled 1 when cancelled): one snapshot per status event
+before the final one, describing the order as it stood then. Open orders are
+scored as they stand now (their latest event). A snapshot's features are the
+status reached, the hours since the order was placed, and what was known when
+it was placed: store region, notification opt-in, hour of day and weekday,
+coupon use, whether the customer is on file, and the customer's order count.
+The model is a logistic regression in a Spark ML pipeline, so feature
+building, fitting and scoring all run distributed; the held-out split is by
+order, so snapshots of one order never sit on both sides.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,8 @@ from tidemark.sources.feeds import ORDER_COLUMNS, read_landed
 
 FINISHED = ("delivered", "canceled")
 OPEN = ("placed", "preparing", "on the way")
-NUMERIC = ("opt_in", "hour", "weekday", "has_coupon", "known_customer", "customer_orders_log")
+NUMERIC = ("opt_in", "hour", "weekday", "has_coupon", "known_customer", "customer_orders_log", "hours_in")
+ORDER_NUMERIC = NUMERIC[:-1]
 
 
 def order_features(current_orders: DataFrame, current_customers: DataFrame) -> DataFrame:
@@ -44,26 +48,45 @@ def order_features(current_orders: DataFrame, current_customers: DataFrame) -> D
             F.col("coupon_code").isNotNull().cast("double").alias("has_coupon"),
             F.coalesce("known_customer", F.lit(0.0)).alias("known_customer"),
             F.log1p(F.coalesce("customer_orders", F.lit(0)).cast("double")).alias("customer_orders_log"),
+            F.col("order_timestamp").alias("placed_at"),
         )
-        .na.fill(0.0, list(NUMERIC))
+        .na.fill(0.0, list(ORDER_NUMERIC))
     )
 
 
-def labelled(features: DataFrame, latest_status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(finished orders with a label, open orders to score)."""
-    st = latest_status.select("order_id", "order_status")
-    finished = features.join(st.where(F.col("order_status").isin(*FINISHED)), "order_id").withColumn(
-        "label", (F.col("order_status") == "canceled").cast("double")
+def labelled(features: DataFrame, latest_status: DataFrame, events: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(snapshots of finished orders with a label, open orders as they stand now).
+
+    ``events`` are the silver status events with a timestamp; without them each
+    finished order gives one snapshot at its order time.
+    """
+    st = latest_status.select("order_id", "order_status", F.col("order_status_timestamp").alias("final_at"))
+    fin = st.where(F.col("order_status").isin(*FINISHED)).select(
+        "order_id", "final_at", (F.col("order_status") == "canceled").cast("double").alias("label")
+    )
+    if events is None:
+        snaps = fin.select("order_id", F.lit("placed").alias("step"), F.lit(None).cast("timestamp").alias("at"), "label")
+    else:
+        ev = events.select("order_id", F.col("order_status").alias("step"), F.col("order_status_timestamp").alias("at"))
+        snaps = ev.join(fin, "order_id").where(F.col("at") < F.col("final_at")).drop("final_at")
+    open_ = st.where(F.col("order_status").isin(*OPEN)).select(
+        "order_id", F.col("order_status").alias("step"), F.col("final_at").alias("at")
     )
-    open_ = features.join(st.where(F.col("order_status").isin(*OPEN)), "order_id")
-    return finished, open_
+
+    def with_features(df: DataFrame) -> DataFrame:
+        hours = (F.unix_micros("at") - F.unix_micros("placed_at")) / 3.6e9
+        return df.join(features, "order_id").withColumn(
+            "hours_in", F.coalesce(F.greatest(hours, F.lit(0.0)), F.lit(0.0))
+        ).withColumn("step", F.coalesce(F.lower(F.trim("step")), F.lit("unknown")))
+
+    return with_features(snaps), with_features(open_)
 
 
 def pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["region_ix"], outputCols=["region_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["region_vec", *NUMERIC], outputCol="features"),
+        StringIndexer(inputCols=["region", "step"], outputCols=["region_ix", "step_ix"], handleInvalid="keep"),
+        OneHotEncoder(inputCols=["region_ix", "step_ix"], outputCols=["region_vec", "step_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["region_vec", "step_vec", *NUMERIC], outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ])
 
@@ -77,19 +100,46 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.select("order_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
-def held_out_auc(finished: DataFrame, seed: int = 7) -> float:
-    """Area under ROC on a 20% hold-out of the finished orders."""
-    train, test = finished.randomSplit([0.8, 0.2], seed)
+def binned_auc(scored: DataFrame, score: str = "cancel_probability", label: str = "label", bins: int = 10_000) -> float:
+    """Area under the ROC curve from a score histogram (one aggregate; at most ``bins`` rows reach the driver).
+
+    Scores in one bin count as ties (half credit), so the error is bounded by the bin width.
+    """
+    hist = (
+        scored.groupBy(F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("b"))
+        .agg(F.sum(label).alias("pos"), F.sum(1 - F.col(label)).alias("neg"))
+        .orderBy("b")
+        .collect()
+    )
+    pos_total = sum(r.pos for r in hist)
+    neg_total = sum(r.neg for r in hist)
+    if not pos_total or not neg_total:
+        return float("nan")
+    neg_below, area = 0.0, 0.0
+    for r in hist:
+        area += r.pos * (neg_below + 0.5 * r.neg)
+        neg_below += r.neg
+    return area / (pos_total * neg_total)
+
+
+def held_out_auc(snapshots: DataFrame, holdout_share: float = 0.2) -> float:
+    """Area under ROC on the snapshots of a held-out fifth of the finished orders."""
+    held = F.pmod(F.xxhash64("order_id"), F.lit(1000)) < F.lit(int(holdout_share * 1000))
+    train, test = snapshots.where(~held), snapshots.where(held)
     model = fit(train)
-    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return float(ev.evaluate(model.transform(test)))
+    scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("cancel_probability"))
+    return binned_auc(scored)
 
 
 def run_cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     current = order_reports.orders_current_from(read_landed(spark, folder, "order_feed", ORDER_COLUMNS))
-    feats = order_features(current, customers.run_customers_current(spark, folder)).cache()
-    latest = order_reports.run_order_latest_status(spark, folder)
-    finished, open_ = labelled(feats, latest)
+    # The customer table is built without observed rule metrics: a fitted model
+    # keeps its training plan, and observation handles cannot be serialized.
+    events = customers.customers_clean_from(customers.customer_lines(spark, folder), keep_lineage=True, check=False)
+    feats = order_features(current, customers.customers_current_from(events)).cache()
+    events = order_reports.status_events(spark, folder)
+    latest = order_reports.order_latest_status_from(events)
+    finished, open_ = labelled(feats, latest, events)
     model = fit(finished)
     return score(model, open_)
