@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import customers, order_reports, orders
-from tidemark.session import use_utc
+from tidemark.session import use_utc, workspace
 from tidemark.sources.feeds import ORDER_COLUMNS, read_landed
 
 FINISHED = ("delivered", "canceled")
@@ -91,8 +91,17 @@ def pipeline() -> Pipeline:
     ])
 
 
-def fit(train: DataFrame) -> PipelineModel:
-    return pipeline().fit(train)
+def fit(train: DataFrame, store: str | None = None) -> PipelineModel:
+    """Fit the pipeline; saved to ``store`` (a new folder) and loaded back from it.
+
+    The reloaded model carries no training summary, so scoring plans never
+    reference the training data or its session.
+    """
+    model = pipeline().fit(train)
+    if store is None:
+        store = workspace(train.sparkSession, "risk-model")
+    model.write().save(store)
+    return PipelineModel.load(store)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
