@@ -81,9 +81,7 @@ def enforce(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -
     violation counts per warn and drop rule (seen before any drop) are filled
     in by the same pass that computes the rows.
     """
-    for r in rules:
-        if r.action == "fail" and df.where(~r.passed()).limit(1).count():
-            raise ExpectationFailed(table, violation_counts(df, [r]))
+    check_fail_rules(df, rules, table)
     obs = Observation()
     counted = [r for r in rules if r.action != "fail"]
     if counted:
@@ -91,6 +89,17 @@ def enforce(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -
     return keep_passing(df, rules), obs
 
 
+def check_fail_rules(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -> None:
+    """Raise :class:`ExpectationFailed` if any row breaks a fail rule (an existence probe per rule).
+
+    Whether a row exists does not depend on de-duplication, so callers may
+    probe the raw input, where the filter reaches the file scan.
+    """
+    for r in rules:
+        if r.action == "fail" and df.where(~r.passed()).limit(1).count():
+            raise ExpectationFailed(table, violation_counts(df, [r]))
+
+
 def keep_passing(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """Rows passing every drop rule (warn rules keep, fail rules are checked elsewhere)."""
     cond = F.lit(True)

@@ -188,13 +188,14 @@ def run_customers_cdc_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_orders_with_customer_asof(spark: SparkSession, folder: str) -> DataFrame:
     return orders_with_customer_asof_from(
-        orders.run_orders_silver(spark, folder), run_customers_history(spark, folder)
+        orders.silver_orders(spark, folder, ("order_id", "order_timestamp", "customer_id", "store_region")),
+        run_customers_history(spark, folder),
     )
 
 
 def run_customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return customer_order_summary_from(
         run_customers_current(spark, folder),
-        orders.run_orders_silver(spark, folder),
+        orders.silver_orders(spark, folder, ("order_id", "order_timestamp", "customer_id")),
         orders.run_delivered_orders(spark, folder),
     )

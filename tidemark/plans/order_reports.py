@@ -289,14 +289,16 @@ def run_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def run_orphan_status_events(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return orphan_status_events_from(
-        orders.run_status_silver(spark, folder), orders.run_orders_silver(spark, folder),
+        orders.run_status_silver(spark, folder), orders.silver_orders(spark, folder, ("order_id",)),
         read_table(spark, folder, "order_feed"),
     )
 
 
 def run_orders_without_status(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return orders_without_status_from(orders.run_orders_silver(spark, folder), orders.run_status_silver(spark, folder))
+    return orders_without_status_from(
+        orders.silver_orders(spark, folder, ("order_id", "order_timestamp")), orders.run_status_silver(spark, folder)
+    )
 
 
 def run_status_before_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,11 +314,11 @@ def run_region_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cancellation_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return cancellation_rate_monthly_from(orders.run_orders_silver(spark, folder), orders.run_cancelled_orders(spark, folder))
+    return cancellation_rate_monthly_from(orders.silver_orders(spark, folder), orders.run_cancelled_orders(spark, folder))
 
 
 def run_notification_optin_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return notification_optin_by_region_from(orders.run_orders_silver(spark, folder))
+    return notification_optin_by_region_from(orders.silver_orders(spark, folder, ("store_region", "notifications")))
 
 
 def run_delivery_sla_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,15 +330,17 @@ def run_delivery_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_daily_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_customers_approx_from(orders.run_orders_silver(spark, folder))
+    return daily_customers_approx_from(
+        orders.silver_orders(spark, folder, ("order_timestamp", "store_region", "customer_id"))
+    )
 
 
 def run_heavy_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return heavy_customers_from(orders.run_orders_silver(spark, folder))
+    return heavy_customers_from(orders.silver_orders(spark, folder, ("customer_id",)))
 
 
 def run_top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return top_customers_by_region_from(orders.run_orders_silver(spark, folder))
+    return top_customers_by_region_from(orders.silver_orders(spark, folder, ("order_id", "customer_id", "store_region")))
 
 
 def run_orders_current(spark: SparkSession, folder: str) -> DataFrame:

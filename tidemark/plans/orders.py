@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import hours_between, parse_event_time, whole_days_between
-from tidemark.operators.expectations import Expectation, enforce, keep_passing, quarantine, report
+from tidemark.operators.expectations import (
+    Expectation, check_fail_rules, enforce, keep_passing, quarantine, report,
+)
 from tidemark.session import use_utc
-from tidemark.sources.feeds import ORDER_COLUMNS, STATUS_COLUMNS, read_landed
+from tidemark.sources.feeds import STATUS_COLUMNS, landed_lines, read_landed, read_table
 
 # Orders must be placed strictly after this instant (UTC) to reach silver.
 ORDER_CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -135,11 +137,12 @@ def region_summary_from(silver: DataFrame, delivered: DataFrame, cancelled: Data
 # ---------------------------------------------------------------- runners
 
 def _order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "order_feed", ORDER_COLUMNS)
+    """Distinct order lines with the five silver inputs (coupon and arrival time are not needed)."""
+    return read_landed(spark, folder, "order_feed", SILVER_ORDER_COLUMNS, lineage=())
 
 
 def _status_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_landed(spark, folder, "status_feed", STATUS_COLUMNS)
+    return read_landed(spark, folder, "status_feed", STATUS_COLUMNS, lineage=())
 
 
 def run_orders_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +150,29 @@ def run_orders_silver(spark: SparkSession, folder: str) -> DataFrame:
     return orders_silver_from(_order_lines(spark, folder))
 
 
+def silver_orders(spark: SparkSession, folder: str, columns=("order_id", "order_timestamp", "store_region"),
+                  cutoff: dt.datetime = ORDER_CUTOFF) -> DataFrame:
+    """Silver orders narrowed to ``columns``, for reports built on top of silver.
+
+    Same rows as :func:`run_orders_silver`: the fail rule is probed on the raw
+    feed (its filter reaches the scan), and only ``columns`` plus the line
+    identity are de-duplicated and shuffled.
+    """
+    use_utc(spark)
+    raw = read_table(spark, folder, "order_feed")
+    rules = order_rules(cutoff)
+    check_fail_rules(convert_orders(raw), rules, "orders_silver")
+    lines = landed_lines(raw, list(dict.fromkeys([*columns, "order_timestamp"])), lineage=())
+    return keep_passing(convert_orders(lines), [r for r in rules if r.action == "drop"]).select(*columns)
+
+
 def run_orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return orders_quarantine_from(_order_lines(spark, folder))
 
 
 def run_orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return orders_by_date_from(run_orders_silver(spark, folder))
+    return orders_by_date_from(silver_orders(spark, folder, ("order_timestamp", "store_region")))
 
 
 def run_status_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +182,7 @@ def run_status_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_full_order_info(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return full_order_info_from(run_status_silver(spark, folder), run_orders_silver(spark, folder))
+    return full_order_info_from(run_status_silver(spark, folder), silver_orders(spark, folder))
 
 
 def run_cancelled_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +196,8 @@ def run_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
 def run_region_summary(spark: SparkSession, folder: str) -> DataFrame:
     info = run_full_order_info(spark, folder)
     return region_summary_from(
-        run_orders_silver(spark, folder), delivered_orders_from(info), cancelled_orders_from(info)
+        silver_orders(spark, folder, ("order_id", "store_region")), delivered_orders_from(info),
+        cancelled_orders_from(info),
     )
 
 

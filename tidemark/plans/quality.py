@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.expectations import gate, require_gate
 from tidemark.plans import customers, employees, orders
 from tidemark.session import use_utc
-from tidemark.sources.feeds import ORDER_COLUMNS, STATUS_COLUMNS, read_landed
+from tidemark.sources.feeds import CUSTOMER_COLUMNS, EMPLOYEE_COLUMNS, STATUS_COLUMNS, read_landed
 
 DEFAULT_MAX_RATE = 0.01
 
@@ -31,10 +31,10 @@ def expectation_report_from(order_lines: DataFrame, status_lines: DataFrame,
 def run_expectation_report(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return expectation_report_from(
-        read_landed(spark, folder, "order_feed", ORDER_COLUMNS),
-        read_landed(spark, folder, "status_feed", STATUS_COLUMNS),
-        customers.customer_lines(spark, folder),
-        employees.employee_lines(spark, folder),
+        read_landed(spark, folder, "order_feed", orders.SILVER_ORDER_COLUMNS, lineage=()),
+        read_landed(spark, folder, "status_feed", STATUS_COLUMNS, lineage=()),
+        read_landed(spark, folder, "customer_feed", CUSTOMER_COLUMNS, lineage=()),
+        read_landed(spark, folder, "employee_feed", EMPLOYEE_COLUMNS, lineage=()),
     )
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 LINEAGE_COLUMNS = ("file_path", "arrived_at", "line_no")
+# What identifies a landed line; copies of a line share it.
+LINE_IDENTITY = ("file_path", "line_no")
 
 ORDER_COLUMNS = ("order_id", "order_timestamp", "customer_id", "store_region", "notifications", "coupon_code")
 STATUS_COLUMNS = ("order_id", "order_status", "status_timestamp")
@@ -30,18 +32,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def landed_lines(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct landed lines of a feed, keeping only ``columns`` plus the lineage columns.
+def landed_lines(feed: DataFrame, columns: Sequence[str] | None = None,
+                 lineage: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
+    """Distinct landed lines of a feed, keeping only ``columns`` plus ``lineage``.
 
-    Copies of a line are identical rows, so a whole-row ``distinct`` is exact; it
-    plans as a hash aggregate with a map-side partial step, and projecting first
-    keeps both the scan and the shuffle to the columns a job needs.
+    Copies of a line are identical rows, so a ``distinct`` over any columns that
+    include the line identity (file_path, line_no) is exact; it plans as a hash
+    aggregate with a map-side partial step. Projecting first keeps the scan and
+    the shuffle to the columns a job needs.
     """
     if columns is not None:
-        keep = list(dict.fromkeys(list(columns) + list(LINEAGE_COLUMNS)))
+        keep = list(dict.fromkeys(list(columns) + list(LINE_IDENTITY) + list(lineage)))
         feed = feed.select(*keep)
     return feed.distinct()
 
 
-def read_landed(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    return landed_lines(read_table(spark, folder, name), columns)
+def read_landed(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None,
+                lineage: Sequence[str] = LINEAGE_COLUMNS) -> DataFrame:
+    return landed_lines(read_table(spark, folder, name), columns, lineage)
