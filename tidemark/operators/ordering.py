@@ -32,6 +32,16 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return df.groupBy(*keys).agg(winner.alias("__w")).select(*keys, "__w.*")
 
 
+def upsert_latest(stored: DataFrame | None, new: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge ``new`` rows into a stored latest-per-key table: the greatest row by ``order`` wins.
+
+    Because the winner is a maximum, applying rows in any grouping or order,
+    or twice, gives the same table. Write the result to a new location.
+    """
+    both = new if stored is None else stored.unionByName(new)
+    return latest_by(both, keys, order)
+
+
 def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that is least by ``order``."""
     rest = [c for c in df.columns if c not in keys]

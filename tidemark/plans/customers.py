@@ -19,7 +19,7 @@ from tidemark.operators import cdc
 from tidemark.operators.asof import asof_join
 from tidemark.operators.expectations import Expectation, enforce, keep_passing, quarantine, report
 from tidemark.plans import orders
-from tidemark.session import use_utc
+from tidemark.session import use_utc, workspace
 from tidemark.sources.feeds import CUSTOMER_COLUMNS, read_landed
 
 PAYLOAD = ("name", "address", "city", "state", "zip_code", "email")
@@ -183,7 +183,10 @@ def run_customers_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customers_cdc_compact(spark: SparkSession, folder: str) -> DataFrame:
-    return customers_compact_from(customer_events(spark, folder))
+    """Compacted change table written to a new location and read back."""
+    target = workspace(spark, "customers_compact")
+    customers_compact_from(customer_events(spark, folder)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def run_orders_with_customer_asof(spark: SparkSession, folder: str) -> DataFrame:

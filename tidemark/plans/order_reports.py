@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import (
     as_instant, hours_between, month_start, parse_event_time, whole_seconds_between,
 )
-from tidemark.operators.ordering import latest_by, with_neighbor
+from tidemark.operators.ordering import latest_by, upsert_latest, with_neighbor
 from tidemark.plans import orders
-from tidemark.session import use_utc
+from tidemark.session import use_utc, workspace
 from tidemark.sources.feeds import ORDER_COLUMNS, STATUS_COLUMNS, read_landed, read_table
 
 # Status names counted by the daily funnel, with their output column names.
@@ -348,6 +348,33 @@ def run_orders_current(spark: SparkSession, folder: str) -> DataFrame:
     return orders_current_from(read_landed(spark, folder, "order_feed", ORDER_COLUMNS))
 
 
+def maintain_orders_current(spark: SparkSession, lines: DataFrame, root: str, loads: int = 3) -> DataFrame:
+    """Upsert order lines into a stored current-orders table, one load per arrival period.
+
+    Each load merges its lines by order_id into the previous version and
+    writes a new version folder; the last version is returned.
+    """
+    use_utc(spark)
+    bounds = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    if bounds[0] is None:
+        return orders_current_from(lines)
+    span = (bounds[1] - bounds[0]) / loads
+    stored = None
+    for i in range(loads):
+        lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
+        part = lines.where((F.col("arrived_at") >= F.lit(lo)) & ((F.col("arrived_at") < F.lit(hi)) if i < loads - 1 else F.lit(True)))
+        upserted = upsert_latest(stored, part, ["order_id"], ["arrived_at", "file_path", "line_no"])
+        upserted.write.mode("errorifexists").parquet(f"{root}/version={i + 1}")
+        stored = spark.read.parquet(f"{root}/version={i + 1}")
+    return orders_current_from(stored)
+
+
+def run_orders_current_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-orders table maintained by upserting three arrival periods in turn."""
+    lines = read_landed(spark, folder, "order_feed", ORDER_COLUMNS)
+    return maintain_orders_current(spark, lines, workspace(spark, "orders_current"))
+
+
 def run_coupon_usage_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return coupon_usage_monthly_from(run_orders_current(spark, folder))
 

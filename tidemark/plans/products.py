@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import as_instant
-from tidemark.operators.ordering import latest_by, with_neighbor
-from tidemark.session import use_utc
+from tidemark.operators.ordering import latest_by, upsert_latest, with_neighbor
+from tidemark.session import use_utc, workspace
 from tidemark.sources.feeds import PRODUCT_COLUMNS_LATER, read_landed
 
 LANDING_ORDER = ("arrived_at", "file_path", "line_no")
@@ -67,5 +67,30 @@ def run_product_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return product_price_changes_from(product_lines(spark, folder))
 
 
+def maintain_product_latest(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Upsert landed product files into a stored current-products table, one landing folder at a time.
+
+    Files are merged folder by folder in arrival order; each merge writes a new
+    version folder and the last one is returned.
+    """
+    folders = [r.folder for r in parquet_lines(lines).select(
+        F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1).alias("folder"), "arrived_at"
+    ).groupBy("folder").agg(F.min("arrived_at").alias("first")).orderBy("first").collect()]
+    stored = None
+    for i, folder in enumerate(folders):
+        part = parquet_lines(lines).where(F.col("file_path").startswith(folder + "/"))
+        upserted = upsert_latest(stored, part, ["product_id"], list(LANDING_ORDER))
+        upserted.write.mode("errorifexists").parquet(f"{root}/version={i + 1}")
+        stored = spark.read.parquet(f"{root}/version={i + 1}")
+    if stored is None:
+        return product_latest_from(lines)
+    return stored.select(*PRODUCT_COLUMNS_LATER, as_instant("arrived_at").alias("updated_at"))
+
+
+def run_product_latest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return maintain_product_latest(spark, product_lines(spark, folder), workspace(spark, "product_latest"))
+
+
 def run_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return products_by_category_from(run_product_latest(spark, folder))
