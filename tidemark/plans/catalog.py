@@ -61,7 +61,11 @@ def build_versions(spark: SparkSession, catalog: DataFrame, updates: DataFrame,
     current = table.read(0)
     for b in range(1, int(top) + 1):
         outcome = merge_batch(current, updates, b)
+        # Both outputs of a version come from the same classified rows: keep
+        # them for the two writes instead of joining twice.
+        outcome.rows = outcome.rows.persist()
         table.write(b, outcome.result(), outcome.changes(), "MERGE")
+        outcome.rows.unpersist()
         current = table.read(b)
     return table
 
