@@ -9,6 +9,7 @@ rate with a maximum before downstream tables are published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.expectations import gate, require_gate
 from tidemark.plans import customers, employees, orders
@@ -28,6 +29,49 @@ def expectation_report_from(order_lines: DataFrame, status_lines: DataFrame,
     )
 
 
+def _daily(lines: DataFrame, rules, table: str) -> DataFrame:
+    flags = F.explode(F.array(*[
+        F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.action).alias("action"), r.passed().alias("ok"))
+        for r in rules
+    ]))
+    return lines.select(
+        F.lit(table).alias("table_name"), F.to_date("arrived_at").alias("arrival_date"), flags.alias("f")
+    ).select("table_name", "f.rule_name", "f.action", "arrival_date", "f.ok")
+
+
+def rule_violations_by_day_from(order_lines: DataFrame, status_lines: DataFrame,
+                                customer_lines: DataFrame, employee_lines: DataFrame) -> DataFrame:
+    """Lines checked and lines failing each rule per UTC arrival day: the quality trend over time.
+
+    One projection per feed turns every line into one (rule, passed) pair per
+    rule, and a single aggregate counts them; no job per rule or per day.
+    """
+    parts = [
+        _daily(orders.convert_orders(order_lines), orders.order_rules(), "orders_silver"),
+        _daily(orders.convert_status(status_lines), orders.status_rules(), "status_silver"),
+        _daily(customer_lines, customers.customer_rules(), "customers_bronze_clean"),
+        _daily(employee_lines, employees.employee_rules(), "employees_bronze_clean"),
+    ]
+    u = parts[0]
+    for p_ in parts[1:]:
+        u = u.unionByName(p_)
+    out = u.groupBy("table_name", "rule_name", "action", "arrival_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("ok")).alias("failed_records")
+    )
+    return out.withColumn("failed_rate", F.col("failed_records") / F.col("lines"))
+
+
+def run_rule_violations_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    arrived = ("arrived_at",)
+    return rule_violations_by_day_from(
+        read_landed(spark, folder, "order_feed", orders.SILVER_ORDER_COLUMNS, lineage=arrived),
+        read_landed(spark, folder, "status_feed", STATUS_COLUMNS, lineage=arrived),
+        read_landed(spark, folder, "customer_feed", CUSTOMER_COLUMNS, lineage=arrived),
+        read_landed(spark, folder, "employee_feed", EMPLOYEE_COLUMNS, lineage=arrived),
+    )
+
+
 def run_expectation_report(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return expectation_report_from(
