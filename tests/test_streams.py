@@ -82,3 +82,26 @@ def test_orders_by_date_stream_counts_late_orders(spark, tmp_path):
     jobs.orders_by_date_stream(spark, landing, gold, cp)
     got = {(str(r.order_date), r.store_region): r.total_daily_orders for r in spark.read.parquet(gold).collect()}
     assert got == {("2026-03-01", "North"): 2, ("2026-03-02", "North"): 1}
+
+
+def test_stream_from_a_stored_table(spark, tmp_path):
+    from tidemark.streaming.ingest import run_to_completion, stream_table
+
+    landing, table, cp = str(tmp_path / "in"), str(tmp_path / "silver"), str(tmp_path / "cp")
+    write_json(landing, "a.json", [order(1), order(2, ts="2025-06-01T00:00:00")])
+    run_to_completion(jobs.silver_orders_stream(spark, landing), cp, table)
+    downstream = stream_table(spark, table).groupBy("store_region").count()
+    run_to_completion(downstream, str(tmp_path / "cp2"), foreach_batch=lambda b, i: b.write.mode("overwrite").parquet(str(tmp_path / "gold")),
+                      output_mode="complete")
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "gold")).collect()] == [("North", 1)]
+
+
+def test_refresh_registers_layers(spark, tmp_path):
+    from tidemark.plans.refresh import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_namespaces()
+    wh.write("gold", "orders_by_date", spark.createDataFrame([(1,)], "n int"))
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES gold.orders_by_date").collect()}
+    assert props.get("quality") == "gold"
+    spark.sql("DROP TABLE gold.orders_by_date")

@@ -48,6 +48,16 @@ def stream_files(
 TRACKING = ("_source_path", "_arrived_at", "_line_no")
 
 
+def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows appended to a stored Parquet table, as a stream (the table's schema, read once).
+
+    Safe for tables written by a streaming file sink, whose log lists each
+    committed file exactly once.
+    """
+    schema = spark.read.parquet(table_path).schema
+    return spark.readStream.schema(schema).parquet(table_path)
+
+
 def stamp(df: DataFrame, time_col: str = "processing_time", file_col: str = "source_file",
           keep_path: bool = True) -> DataFrame:
     """Load instant and file name of each row, plus tracking columns.
