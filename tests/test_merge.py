@@ -98,3 +98,19 @@ def test_versions_replay(spark, tmp_path):
                 name = r.product_name if prev is None else prev[0]
                 state[r.product_id] = (name, r.price_after, r.status_after)
         assert sorted((k, *v_) for k, v_ in state.items()) == v[n]
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_broadcast_and_shuffled_plans_agree(spark, limit):
+    from tidemark.operators.merge import merge
+
+    src = spark.createDataFrame([
+        (1, "renamed", 11.0, "update", 1), (2, None, None, "delete", 1), (7, "seven", 70.0, "new", 1),
+        (None, "nul", 5.0, "new", 1), (3, "three", 33.0, "new", 1),
+    ], SRC).drop("batch_no")
+    out = merge(target(spark), src, "product_id", catalog.catalog_clauses(), broadcast_source_rows=limit)
+    got = sorted((tuple(r) for r in out.result().collect()), key=str)
+    assert got == sorted([(1, "one", 11.0, "update"), (3, "three", 30.0, "current"), (4, "four", 40.0, "current"),
+                          (7, "seven", 70.0, "new"), (None, "nul", 5.0, "new")], key=str)
+    plan = out.result()._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (limit > 0)
