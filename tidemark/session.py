@@ -56,6 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+MISSING_TABLE_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def is_missing_table(exc: Exception) -> bool:
+    """True when a read failed only because the folder does not exist or holds no data yet."""
+    cls = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    return cls is not None and (cls() or "") in MISSING_TABLE_ERRORS
+
+
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, below :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -22,6 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+from tidemark.session import is_missing_table
 
 SOURCE_PATH = "_source_path"
 
@@ -115,8 +118,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.option("mergeSchema", "true").parquet(path).schema
         return True
-    except Exception as exc:  # a missing or empty table folder
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_table(exc):
             return False
         raise
 

@@ -15,11 +15,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import is_missing_table
 from tidemark.sources.files import read_files
 
 RESET_ALLOWED = "reset_allowed"
@@ -153,8 +155,10 @@ def set_properties(spark: SparkSession, table_path: str, props: dict[str, str])
 def get_properties(spark: SparkSession, table_path: str) -> dict[str, str]:
     try:
         rows = spark.read.text(_props_path(table_path)).collect()
-    except Exception:
-        return {}
+    except AnalysisException as exc:
+        if is_missing_table(exc):
+            return {}
+        raise
     out: dict[str, str] = {}
     for r in rows:
         out.update(json.loads(r.value))
@@ -184,7 +188,9 @@ def remembered_schema(spark: SparkSession, folder: str, glob: str, schema_dir: s
     """
     try:
         saved = T.StructType.fromJson(json.loads(spark.read.text(schema_dir).first().value))
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing_table(exc):
+            raise
         saved = T.StructType([])
     inferred = read_files(spark, folder, "parquet", glob=glob, recursive=True, mergeSchema="true").schema
     fields = list(saved.fields)
