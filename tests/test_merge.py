@@ -114,3 +114,14 @@ def test_broadcast_and_shuffled_plans_agree(spark, limit):
                           (7, "seven", 70.0, "new"), (None, "nul", 5.0, "new")], key=str)
     plan = out.result()._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan) == (limit > 0)
+
+
+def test_merge_from_csv_files(spark, tmp_path):
+    # Made-up catalog and change files for the test.
+    (tmp_path / "target.csv").write_text(
+        "product_id,product_name,price,status\n101,Lamp,10.5,current\n102,Desk,99.0,current\n103,Chair,45.0,current\n")
+    (tmp_path / "source.csv").write_text(
+        "product_id,product_name,price,status\n102,Desk v2,89.0,update\n103,,,delete\n200,Shelf,30.0,new\n101,Lamp,11.0,new\n")
+    out = catalog.merge_csv_files(spark, str(tmp_path / "target.csv"), str(tmp_path / "source.csv"), str(tmp_path / "cat"))
+    assert [tuple(r) for r in out.collect()] == [
+        (101, "Lamp", 10.5, "current"), (102, "Desk", 89.0, "update"), (200, "Shelf", 30.0, "new")]

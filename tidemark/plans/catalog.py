@@ -105,6 +105,26 @@ def change_feed_from(table: VersionedTable) -> DataFrame:
     )
 
 
+def merge_csv_files(spark: SparkSession, target_csv: str, source_csv: str, table: str,
+                    view: str = "catalog_updates_source") -> DataFrame:
+    """Merge a CSV change file into a catalog loaded from a CSV file, stored at ``table``.
+
+    Both files are read with a header and inferred types; the target replaces
+    the table at ``table/version=0`` and the source is named for the session as
+    a temporary view, as a SQL user would stage it. The merged catalog is
+    written as ``table/version=1`` and returned.
+    """
+    from tidemark.sources.files import read_files
+
+    target = read_files(spark, target_csv, "csv", header="true", inferSchema="true")
+    target.select(*CATALOG_COLUMNS).write.mode("overwrite").parquet(f"{table}/version=0")
+    read_files(spark, source_csv, "csv", header="true", inferSchema="true").createOrReplaceTempView(view)
+    source = spark.table(view).select(*CATALOG_COLUMNS)
+    outcome = merge(spark.read.parquet(f"{table}/version=0"), source, KEY, catalog_clauses())
+    outcome.result().write.mode("overwrite").parquet(f"{table}/version=1")
+    return spark.read.parquet(f"{table}/version=1").orderBy(KEY)
+
+
 # ---------------------------------------------------------------- runners
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
