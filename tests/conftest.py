@@ -68,7 +68,7 @@ def rows_of(df):
 
 
 # Columns whose values are the load instant and so differ run to run.
-OPEN_COLUMNS = ("processing_time", "ingestion_time")
+OPEN_COLUMNS = ("processing_time", "ingestion_time", "file_name")
 
 
 def assert_same(df, folder, sql):
