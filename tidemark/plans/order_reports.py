@@ -310,11 +310,15 @@ def run_status_before_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_region_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return region_daily_funnel_from(orders.run_full_order_info(spark, folder))
+    """Distinct-order counts only, so repeated landed lines need no de-duplication here."""
+    info = orders.full_order_info_from(orders.status_events_all(spark, folder), orders.silver_orders(spark, folder, dedupe=False))
+    return region_daily_funnel_from(info)
 
 
 def run_cancellation_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return cancellation_rate_monthly_from(orders.silver_orders(spark, folder), orders.run_cancelled_orders(spark, folder))
+    silver = orders.silver_orders(spark, folder, dedupe=False)
+    info = orders.full_order_info_from(orders.status_events_all(spark, folder), silver)
+    return cancellation_rate_monthly_from(silver, orders.cancelled_orders_from(info))
 
 
 def run_notification_optin_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,7 +344,9 @@ def run_heavy_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_top_customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return top_customers_by_region_from(orders.silver_orders(spark, folder, ("order_id", "customer_id", "store_region")))
+    return top_customers_by_region_from(
+        orders.silver_orders(spark, folder, ("order_id", "customer_id", "store_region"), dedupe=False)
+    )
 
 
 def run_orders_current(spark: SparkSession, folder: str) -> DataFrame:

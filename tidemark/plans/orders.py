@@ -151,21 +151,30 @@ def run_orders_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, folder: str, columns=("order_id", "order_timestamp", "store_region"),
-                  cutoff: dt.datetime = ORDER_CUTOFF) -> DataFrame:
+                  cutoff: dt.datetime = ORDER_CUTOFF, dedupe: bool = True) -> DataFrame:
     """Silver orders narrowed to ``columns``, for reports built on top of silver.
 
     Same rows as :func:`run_orders_silver`: the fail rule is probed on the raw
     feed (its filter reaches the scan), and only ``columns`` plus the line
-    identity are de-duplicated and shuffled.
+    identity are de-duplicated and shuffled. Reports that count only distinct
+    order ids pass ``dedupe=False``: repeated lines cannot change their result,
+    so they skip the de-duplication shuffle altogether.
     """
     use_utc(spark)
     raw = read_table(spark, folder, "order_feed")
     rules = order_rules(cutoff)
     check_fail_rules(convert_orders(raw), rules, "orders_silver")
-    lines = landed_lines(raw, list(dict.fromkeys([*columns, "order_timestamp"])), lineage=())
+    needed = list(dict.fromkeys([*columns, "order_timestamp"]))
+    lines = landed_lines(raw, needed, lineage=()) if dedupe else raw.select(*needed)
     return keep_passing(convert_orders(lines), [r for r in rules if r.action == "drop"]).select(*columns)
 
 
+def status_events_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver status events without de-duplicating repeated lines (for distinct-order counts only)."""
+    use_utc(spark)
+    return status_silver_from(read_table(spark, folder, "status_feed").select(*STATUS_COLUMNS))
+
+
 def run_orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return orders_quarantine_from(_order_lines(spark, folder))
@@ -194,9 +203,10 @@ def run_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_region_summary(spark: SparkSession, folder: str) -> DataFrame:
-    info = run_full_order_info(spark, folder)
+    """Distinct-order counts only, so repeated landed lines need no de-duplication here."""
+    info = full_order_info_from(status_events_all(spark, folder), silver_orders(spark, folder, dedupe=False))
     return region_summary_from(
-        silver_orders(spark, folder, ("order_id", "store_region")), delivered_orders_from(info),
+        silver_orders(spark, folder, ("order_id", "store_region"), dedupe=False), delivered_orders_from(info),
         cancelled_orders_from(info),
     )
 
