@@ -29,3 +29,12 @@ def test_filter_and_pruning_reach_scan(spark, small):
 def test_top_k_is_partial_before_shuffle(spark, small):
     p = plan(order_reports.run_top_customers_by_region(spark, small))
     assert "WindowGroupLimit" in p
+
+
+def test_heavy_customers_threshold(spark):
+    from tidemark.plans.order_reports import heavy_customers_from
+
+    rows = [(1,)] * 50 + [(2,)] * 30 + [(3,)] * 1 + [(None,)] * 19
+    got = {r.customer_id: r.orders_estimate for r in heavy_customers_from(
+        spark.createDataFrame(rows, "customer_id bigint"), share=0.2).collect()}
+    assert got == {1: 50, 2: 30}

@@ -187,15 +187,15 @@ def daily_customers_approx_from(silver: DataFrame, rsd: float = 0.01) -> DataFra
 def heavy_customers_from(silver: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of all silver orders.
 
-    Per-customer counts come from an aggregate with a map-side partial step (a
-    guest account with a large share is reduced before the shuffle); the total
-    is a single number computed first, so the filter is a literal comparison.
+    Per-customer counts come from one aggregate with a map-side partial step
+    (a guest account with a large share is reduced before the shuffle). The
+    total is summed from those counts (a null customer is its own group), so
+    silver is computed once; only that single number reaches the driver.
     """
-    total = silver.count()
-    counts = silver.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders_estimate")
-    )
-    return counts.where(F.col("orders_estimate") >= F.lit(share * total))
+    counts = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_estimate")).persist()
+    total = counts.agg(F.sum("orders_estimate")).first()[0] or 0
+    heavy = counts.where(F.col("customer_id").isNotNull() & (F.col("orders_estimate") >= F.lit(share * total)))
+    return heavy
 
 
 def top_customers_by_region_from(silver: DataFrame, k: int = TOP_K) -> DataFrame:
