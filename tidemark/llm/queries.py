@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tidemark.llm import shingle_join
+from tidemark.llm import bpe, mixing, rules, shingle_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +20,37 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by three-word shingles that agree to 90 % or more."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix takes when sources share 150 % of all words by weight."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and symbol counts of every document and whether the quality rules keep it."""
+    return rules.judge(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
+
+
+@F.arrow_udf(StringType())
+def _sha256_of_ids(ids: pa.Array) -> pa.Array:
+    """The SHA-256 of each list of ids as little-endian 32-bit integers."""
+    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
+
+
+def default_ranks() -> dict[bytes, int]:
+    """The ranks of the multilingual byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
+    ranks = default_ranks()
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        _sha256_of_ids("tokens.ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
