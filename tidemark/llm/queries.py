@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, mixing, rules, shingle_join
+from tidemark.llm import bpe, mixing, quality_model, rules, shingle_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         _sha256_of_ids("tokens.ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality with a model that has not seen a third of the documents' labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = quality_model.score(docs, quality_model.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
