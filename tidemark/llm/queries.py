@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, mixing, quality_model, rules, shingle_join
+from tidemark.llm import bpe, mixing, quality_model, rules, shingle_join, warc
+from tidemark.session import workspace
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +64,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = quality_model.score(docs, quality_model.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read the archives back and list their records."""
+    path = workspace(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    page_of = r"<urn:page:(-?\d+)>"
+    return warc.read_archives(spark, path).select(
+        F.regexp_extract("record_id", page_of, 1).try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.regexp_extract("refers_to", page_of, 1).try_cast("long").alias("refers_to"),
+        "quarantined",
+    )
