@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, mixing, quality_model, rules, shingle_join, warc
+from tidemark.llm import bpe, main_text, mixing, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
 
 
@@ -79,3 +79,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("refers_to", page_of, 1).try_cast("long").alias("refers_to"),
         "quarantined",
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = main_text.extract(_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
