@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, main_text, mixing, quality_model, rules, shingle_join, warc
+from tidemark.llm import bpe, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
 
 
@@ -85,3 +85,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     extracted = main_text.extract(_table(spark, folder, "pages"))
     return extracted.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
