@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
+from tidemark.llm import bpe, fluency, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
 
 
@@ -91,3 +91,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every vector whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a network that is trained on all of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return fluency.score(docs, fluency.train(docs)).select("doc_id", "fluency.*")
