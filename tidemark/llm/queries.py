@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, fluency, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
+from tidemark.llm import bpe, fluency, line_dedup, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
 
 
@@ -97,3 +97,8 @@ def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a network that is trained on all of them."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return fluency.score(docs, fluency.train(docs)).select("doc_id", "fluency.*")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
