@@ -25,7 +25,6 @@ from tidemark.llm.blocks import stored
 #: Words are counted in this many hash classes, so the list of counts has a fixed size.
 RARITY_CLASSES = 1 << 16
 FILTER_BITS = 1 << 22
-SPACES = r"[\x20\x09-\x0D]+"
 
 
 def _fixed_array(values: Iterable[int]) -> Column:
@@ -33,18 +32,28 @@ def _fixed_array(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
+def _split_lines(docs: DataFrame) -> DataFrame:
+    """One row a line. Other white space becomes a space, so that lines split at a plain character."""
+    others = "\t\v\f\r"
+    odd = F.lit(False)
+    for space in others:
+        odd |= F.col("text").contains(space)
+    plain = F.when(odd, F.translate("text", others, " " * len(others))).otherwise(F.col("text"))
+    return docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row a line, with the hashes of its distinct words."""
-    lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_distinct(F.array_remove(F.split("line", SPACES), ""))
-    return lines.select("doc_id", "line_no", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    hashes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    return _split_lines(docs).select("doc_id", "line_no", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("words"))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """The rank of each hash class by the number of lines' words in it, rarest first."""
-    classes = lines.select(F.explode("words").alias("word")).groupBy(F.pmod("word", F.lit(RARITY_CLASSES)).alias("class")).count()
+def _rarity(docs: DataFrame) -> Column:
+    """The rank of each hash class by the number of words in it, rarest first, in the upper 17 bits of a long."""
+    words = _split_lines(docs).select(F.explode(F.split("line", " ")).alias("word"))
+    classes = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(RARITY_CLASSES - 1)).alias("class")).count()
     order = {row["class"]: rank for rank, row in enumerate(sorted(classes.collect(), key=lambda row: (row["count"], row["class"])))}
-    return _fixed_array(order.get(i, 0) for i in range(RARITY_CLASSES))
+    return _fixed_array(order.get(i, 0) << 47 for i in range(RARITY_CLASSES))
 
 
 def _overlap_needed(a: Column, b: Column, percent: int) -> Column:
@@ -92,14 +101,14 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5)
     are. Rows with the same id count as one document. Every row stays, with an
     empty text if all its lines go. An empty table gives an empty table.
     """
-    lines = _lines(docs).filter(F.size("words") >= min_words)
-    rarity = _rarity(lines)
-    n = F.size("words")
-    ordered = F.array_sort(F.transform("words", lambda w: F.shiftleft(F.element_at(rarity, (F.pmod(w, F.lit(RARITY_CLASSES)) + 1).cast("int")), 47).bitwiseOR(F.shiftrightunsigned(w, 17))))
+    rarity = _rarity(docs)
+    ordered = F.transform("words", lambda w: rarity[w.bitwiseAND(F.lit(RARITY_CLASSES - 1)).cast("int")].bitwiseOR(F.shiftrightunsigned(w, 17)))
     sketch = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))")
-    lines = lines.select("doc_id", "line_no", n.alias("n"), sketch.alias("sketch"), ordered.alias("words"))
+    lines = _lines(docs).select("doc_id", "line_no", F.size("words").alias("n"), sketch.alias("sketch"), F.sort_array(ordered).alias("words"))
     prefix = F.slice("words", 1, F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1)
     lines = stored(lines.select("doc_id", "line_no", "n", "sketch", F.xxhash64("words").alias("set_id"), prefix.alias("prefix")), "lines")
+    # Filtered only here, as a filter below would work out every line's words once more.
+    lines = lines.filter(F.col("n") >= min_words)
 
     first = F.min(F.struct("doc_id", "line_no", "n", "sketch", "prefix")).alias("first")
     sets = lines.groupBy("set_id").agg(first).select("first.*")
