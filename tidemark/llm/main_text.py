@@ -35,6 +35,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Words that the counts start from.
 PRIOR = 200
 TAG_SCORE = -0.25
+#: For a whole run under an aside: it is left out anyway, and must not hide what follows it.
+ASIDE_SCORE = -1.0
 
 
 class _Runs(HTMLParser):
@@ -118,7 +120,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     runs, scores, own = _Runs(html).runs, [], []
     for text, keys, _, tags in runs:
         own.append(min((weights[key] for key in keys if key in weights), default=1.0))
-        scores += [TAG_SCORE * tags, own[-1] * len(text.split())]
+        words = len(text.split())
+        scores += [TAG_SCORE * tags, own[-1] * words if own[-1] > 0 else ASIDE_SCORE * bool(words)]
     start, end = best_region(scores)
     blocks: dict[int, list[str]] = {}
     for i in range(start // 2, (end + 1) // 2):

@@ -119,6 +119,8 @@ def _parse(data: bytes, start: int) -> tuple[dict, int] | str:
     split = data.find(END, start)
     if not line or split < 0:
         return "no version line" if not line else "unfinished header"
+    if VERSION.search(data, line.end(), split):
+        return "unfinished header"
     lines = data[line.end() : split].decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not fields.get("content-length", "").isascii() or not fields.get("content-length", "").isdigit():
