@@ -83,3 +83,22 @@ def test_schema_is_remembered_and_widened(spark, tmp_path):
     s2 = remembered_schema(spark, str(folder), "*.parquet", mem)
     assert s1.fieldNames() == ["id", "name"]
     assert s2.fieldNames() == ["id", "name", "pct"]
+
+
+def test_one_load_merges_columns_and_rejects_mixed_types(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_parquet(spark, [(1,)], "id bigint", str(tmp_path / "in" / "a"))
+    write_parquet(spark, [(2, "kept")], "id bigint, extra string", str(tmp_path / "in" / "b"))
+    load_new_files(spark, table, str(tmp_path / "in"), glob="*.parquet", recursive=True)
+    assert {r.id: r.extra for r in read_table_merged(spark, table).collect()} == {1: None, 2: "kept"}
+    write_parquet(spark, [(3, "x")], "id bigint, extra string", str(tmp_path / "in" / "c"))
+    write_parquet(spark, [(4, 0.5)], "id bigint, extra double", str(tmp_path / "in" / "d"))
+    with pytest.raises(SchemaConflict):
+        load_new_files(spark, table, str(tmp_path / "in"), glob="*.parquet", recursive=True)
+    assert read_table_merged(spark, table).count() == 2
+
+
+def test_unreadable_line_is_rescued_whole(spark, tmp_path):
+    (tmp_path / "f.json").write_text('{"id": 1}\n{"id": 2, broken\n')  # deliberately broken for the test
+    rows = read_json_with_rescue(spark, str(tmp_path), T.StructType([T.StructField("id", T.LongType())])).collect()
+    assert {(r.id, r._rescued_data) for r in rows} == {(1, None), (None, '{"id": 2, broken')}

@@ -100,20 +100,31 @@ def test_versions_replay(spark, tmp_path):
         assert sorted((k, *v_) for k, v_ in state.items()) == v[n]
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_broadcast_and_shuffled_plans_agree(spark, limit):
+def test_null_and_unmatched_keys(spark):
     from tidemark.operators.merge import merge
 
     src = spark.createDataFrame([
         (1, "renamed", 11.0, "update", 1), (2, None, None, "delete", 1), (7, "seven", 70.0, "new", 1),
         (None, "nul", 5.0, "new", 1), (3, "three", 33.0, "new", 1),
     ], SRC).drop("batch_no")
-    out = merge(target(spark), src, "product_id", catalog.catalog_clauses(), broadcast_source_rows=limit)
+    out = merge(target(spark), src, "product_id", catalog.catalog_clauses())
     got = sorted((tuple(r) for r in out.result().collect()), key=str)
     assert got == sorted([(1, "one", 11.0, "update"), (3, "three", 30.0, "current"), (4, "four", 40.0, "current"),
                           (7, "seven", 70.0, "new"), (None, "nul", 5.0, "new")], key=str)
-    plan = out.result()._jdf.queryExecution().executedPlan().toString()
-    assert ("BroadcastHashJoin" in plan) == (limit > 0)
+
+
+def test_trailing_batches_without_rows_make_versions(spark, tmp_path):
+    updates = spark.createDataFrame([(1, None, 12.0, "update", 1)], SRC)
+    table = catalog.build_versions(spark, target(spark), updates, str(tmp_path / "versions"))
+    history = {r.version: r for r in catalog.history_from(table).collect()}
+    assert sorted(history) == [0, 1, 2, 3, 4, 5]
+    assert history[5].num_updated_rows == 0 and history[5].num_rows == history[1].num_rows
+
+
+def test_dry_run_lists_repeated_source_rows(spark):
+    updates = spark.createDataFrame([(1, None, 12.0, "update", 1), (1, None, 13.0, "update", 1)], SRC)
+    actions = catalog.merge_batch(target(spark), updates, 1, check_duplicates=False).actions(["product_id"])
+    assert [r.action for r in actions.collect()] == ["update", "update"]
 
 
 def test_merge_from_csv_files(spark, tmp_path):

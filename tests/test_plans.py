@@ -1,5 +1,7 @@
 """Plan shape: no Python in the jobs, filters and column pruning reach the scan, top-k is partial."""
 
+import re
+
 import pytest
 
 from tidemark.plans import customers, order_reports, orders
@@ -22,8 +24,8 @@ def test_no_python_udfs(spark, small, job):
 def test_filter_and_pruning_reach_scan(spark, small):
     df = orders.run_cancelled_orders(spark, small)
     p = plan(df)
-    assert "PushedFilters" in p
-    assert "coupon_code" not in p.split("ReadSchema")[1].split("\n")[0] or "status_feed" in p
+    assert re.search(r"PushedFilters: \[[^]]*order_status,canceled", p)
+    assert "coupon_code" not in p
 
 
 def test_top_k_is_partial_before_shuffle(spark, small):

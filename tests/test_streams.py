@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import customers
 from tidemark.streaming import bronze, jobs
+from tidemark.streaming.ingest import ResetNotAllowed
 
 
 def write_json(folder, name, rows, mtime=None):
@@ -105,3 +106,22 @@ def test_refresh_registers_layers(spark, tmp_path):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES gold.orders_by_date").collect()}
     assert props.get("quality") == "gold"
     spark.sql("DROP TABLE gold.orders_by_date")
+
+
+def test_new_checkpoint_does_not_overwrite_a_table(spark, tmp_path):
+    landing, table = str(tmp_path / "in"), str(tmp_path / "t")
+    write_json(landing, "a.json", [order(1), order(2)])
+    bronze.ingest_orders(spark, landing, table, str(tmp_path / "first"))
+    write_json(landing, "b.json", [order(3)])
+    with pytest.raises(ResetNotAllowed):
+        bronze.ingest_orders(spark, landing, table, str(tmp_path / "second"))
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_future_order_leaves_other_hours_whole(spark, tmp_path):
+    landing, root, cp = (str(tmp_path / x) for x in ("in", "hours", "cp"))
+    write_json(landing, "a.json", [order(1), order(2, "2027-12-01T00:00:00")])
+    jobs.orders_per_hour_stream(spark, landing, root, cp)
+    write_json(landing, "b.json", [order(3)])
+    jobs.orders_per_hour_stream(spark, landing, root, cp)
+    assert sorted(r.orders for r in jobs.read_orders_per_hour(spark, root).collect()) == [1, 2]

@@ -6,6 +6,8 @@ whole-stage code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def as_instant(ts: Column | str) -> Column:
     return _col(ts).cast("timestamp")
 
 
+def utc_instant(moment: dt.datetime) -> Column:
+    """A zone-less datetime as a UTC instant. Passing it to Spark directly would read it in the driver's own zone."""
+    return F.to_timestamp(F.lit(f"{moment.isoformat(sep=' ')}+00:00"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
 

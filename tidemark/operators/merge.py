@@ -119,48 +119,24 @@ class MergeOutcome:
         )
 
 
-# Largest source (in rows) that a merge broadcasts instead of shuffling the target.
-BROADCAST_SOURCE_ROWS = 1_000_000
-
-
-def merge(target: DataFrame, source: DataFrame, key: str, clauses: Sequence, check_duplicates: bool = True,
-          broadcast_source_rows: int = BROADCAST_SOURCE_ROWS) -> MergeOutcome:
+def merge(target: DataFrame, source: DataFrame, key: str, clauses: Sequence, check_duplicates: bool = True) -> MergeOutcome:
     """Classify the merge of ``source`` into ``target`` on ``key``.
 
-    Plan choice behind a size check: the source's row count is measured first.
-    Up to ``broadcast_source_rows`` rows, the source is broadcast: target rows
-    stream past it in a left outer join (the target is never shuffled) and
-    unmatched source rows are found against the matched keys, which are at most
-    as many as the source rows. Above the bound both sides are shuffled on the
-    key once, in a full outer join.
+    Both sides meet in one full outer join on the key.
 
     With ``check_duplicates``, source keys occurring more than once are checked
     against the target's keys first, raising :class:`DuplicateSourceMatch`
     before any output is produced.
     """
-    small = source.count() <= broadcast_source_rows
-
-    def bounded(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     if check_duplicates:
         dups = source.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).select(key)
-        if target.select(key).join(bounded(dups), key, "left_semi").limit(1).count():
+        if target.select(key).join(dups, key, "left_semi").limit(1).count():
             raise DuplicateSourceMatch(f"several source rows match one target row on {key}")
 
     t = target.select(*[F.col(c).alias(T_PREFIX + c) for c in target.columns], F.lit(True).alias("__in_t"))
     s = source.select(*[F.col(c).alias(S_PREFIX + c) for c in source.columns], F.lit(True).alias("__in_s"))
     on = tgt(key) == src(key)
-    if small:
-        kept = t.join(F.broadcast(s), on, "left_outer")
-        matched_keys = (
-            target.select(F.col(key).alias("__mk"))
-            .join(F.broadcast(source.select(F.col(key).alias("__mk")).distinct()), "__mk", "left_semi")
-        )
-        unmatched = s.join(F.broadcast(matched_keys), src(key) == F.col("__mk"), "left_anti")
-        j = kept.unionByName(unmatched, allowMissingColumns=True)
-    else:
-        j = t.join(s, on, "full_outer")
+    j = t.join(s, on, "full_outer")
     j = j.withColumns({
         "__in_t": F.coalesce("__in_t", F.lit(False)),
         "__in_s": F.coalesce("__in_s", F.lit(False)),

@@ -26,6 +26,7 @@ from tidemark.sources.feeds import read_table
 CATALOG_COLUMNS = ("product_id", "product_name", "price", "status")
 KEY = "product_id"
 DEFAULT_VERSION = 3
+LAST_BATCH = 5
 
 
 def catalog_clauses() -> list:
@@ -44,12 +45,13 @@ def batch(updates: DataFrame, batch_no: int) -> DataFrame:
     return updates.where(F.col("batch_no") == batch_no).select(*CATALOG_COLUMNS)
 
 
-def merge_batch(catalog: DataFrame, updates: DataFrame, batch_no: int) -> MergeOutcome:
-    return merge(catalog.select(*CATALOG_COLUMNS), batch(updates, batch_no), KEY, catalog_clauses())
+def merge_batch(catalog: DataFrame, updates: DataFrame, batch_no: int, check_duplicates: bool = True) -> MergeOutcome:
+    return merge(catalog.select(*CATALOG_COLUMNS), batch(updates, batch_no), KEY, catalog_clauses(), check_duplicates)
 
 
-def build_versions(spark: SparkSession, catalog: DataFrame, updates: DataFrame, root: str) -> VersionedTable:
-    """Write version 0 and one version per batch number present (ascending, gaps kept as empty merges)."""
+def build_versions(spark: SparkSession, catalog: DataFrame, updates: DataFrame, root: str,
+                   last_batch: int = LAST_BATCH) -> VersionedTable:
+    """Write version 0 and one version per batch, at least up to ``last_batch``; a batch without rows changes nothing."""
     table = VersionedTable(spark, root)
     base = catalog.select(*CATALOG_COLUMNS)
     initial_changes = base.select(
@@ -57,7 +59,7 @@ def build_versions(spark: SparkSession, catalog: DataFrame, updates: DataFrame,
         *[F.col(c).alias(f"after_{c}") for c in CATALOG_COLUMNS],
     )
     table.write(0, base, initial_changes, "CREATE")
-    top = updates.agg(F.max("batch_no")).first()[0] or 0
+    top = max(last_batch, updates.agg(F.max("batch_no")).first()[0] or 0)
     current = table.read(0)
     for b in range(1, int(top) + 1):
         outcome = merge_batch(current, updates, b)
@@ -148,7 +150,7 @@ def run_products_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_catalog_merge_actions(spark: SparkSession, folder: str) -> DataFrame:
     catalog, updates = _inputs(spark, folder)
-    return merge_batch(catalog, updates, 1).actions(["product_id", "status"])
+    return merge_batch(catalog, updates, 1, check_duplicates=False).actions(["product_id", "status"])
 
 
 def run_catalog_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import file_name, is_valid_email
-from tidemark.functions.timestamps import as_instant, epoch_seconds_to_timestamp
+from tidemark.functions.timestamps import as_instant, epoch_seconds_to_timestamp, utc_instant
 from tidemark.operators import cdc
 from tidemark.operators.asof import asof_join
 from tidemark.operators.expectations import Expectation, enforce, keep_passing, quarantine, report
@@ -25,7 +25,7 @@ from tidemark.sources.feeds import CUSTOMER_COLUMNS, read_landed
 PAYLOAD = ("name", "address", "city", "state", "zip_code", "email")
 CURRENT_COLUMNS = ("customer_id", *PAYLOAD, "processing_time", "source_file", "timestamp_datetime")
 CLEAN_COLUMNS = (*CUSTOMER_COLUMNS, "processing_time", "source_file", "timestamp_datetime")
-LINEAGE = ("file_path", "arrived_at", "line_no")
+LINEAGE = ("arrived_at", "file_path", "line_no")
 
 # Default instant for point-in-time reads of the customer table.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -96,7 +96,7 @@ def customers_history_from(events: DataFrame) -> DataFrame:
 
 
 def customers_as_of_from(events: DataFrame, instant: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return cdc.as_of(events, change_feed(), F.lit(instant).cast("timestamp")).select(*CURRENT_COLUMNS)
+    return cdc.as_of(events, change_feed(), utc_instant(instant)).select(*CURRENT_COLUMNS)
 
 
 def customers_compact_from(events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import (
-    as_instant, hours_between, month_start, parse_event_time, whole_seconds_between,
+    as_instant, hours_between, month_start, parse_event_time, utc_instant, whole_seconds_between,
 )
 from tidemark.operators.ordering import latest_by, upsert_latest, with_neighbor
 from tidemark.plans import orders
@@ -361,14 +361,15 @@ def maintain_orders_current(spark: SparkSession, lines: DataFrame, root: str, lo
     writes a new version folder; the last version is returned.
     """
     use_utc(spark)
-    bounds = lines.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    arrived = F.col("arrived_at").cast("timestamp_ntz")
+    bounds = lines.agg(F.min(arrived), F.max(arrived)).first()
     if bounds[0] is None:
         return orders_current_from(lines)
     span = (bounds[1] - bounds[0]) / loads
     stored = None
     for i in range(loads):
         lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
-        part = lines.where((F.col("arrived_at") >= F.lit(lo)) & ((F.col("arrived_at") < F.lit(hi)) if i < loads - 1 else F.lit(True)))
+        part = lines.where((as_instant("arrived_at") >= utc_instant(lo)) & ((as_instant("arrived_at") < utc_instant(hi)) if i < loads - 1 else F.lit(True)))
         upserted = upsert_latest(stored, part, ["order_id"], ["arrived_at", "file_path", "line_no"])
         upserted.write.mode("errorifexists").parquet(f"{root}/version={i + 1}")
         stored = spark.read.parquet(f"{root}/version={i + 1}")

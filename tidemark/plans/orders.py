@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import hours_between, parse_event_time, whole_days_between
+from tidemark.functions.timestamps import hours_between, parse_event_time, utc_instant, whole_days_between
 from tidemark.operators.expectations import (
     Expectation, check_fail_rules, enforce, keep_passing, quarantine, report,
 )
@@ -46,7 +46,7 @@ def order_rules(cutoff: dt.datetime = ORDER_CUTOFF) -> list[Expectation]:
     """The three order rules, in report order."""
     return [
         Expectation("valid_notifications", F.col("notifications").isin("Y", "N"), "warn"),
-        Expectation("valid_date", F.col("order_timestamp") > F.lit(cutoff).cast("timestamp"), "drop"),
+        Expectation("valid_date", F.col("order_timestamp") > utc_instant(cutoff), "drop"),
         Expectation("valid_id", F.col("customer_id").isNotNull(), "fail"),
     ]
 

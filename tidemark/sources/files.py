@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,7 +151,13 @@ def load_new_files(
     paths = [r.file_path for r in todo.select("file_path").collect()]
     if not paths:
         return LoadReport(0, 0)
-    new = read_files(spark, paths, fmt).withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
+    try:
+        new = read_files(spark, paths, fmt, mergeSchema="true")
+    except Py4JJavaError as conflict:
+        if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
+            raise
+        raise SchemaConflict("a column has different types in the new files") from conflict
+    new = new.withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
     if exists:
         check_compatible(read_table_merged(spark, table_path).schema, new.schema)
     obs = Observation("load")
@@ -169,13 +176,13 @@ def read_json_with_rescue(spark: SparkSession, path: str, schema: T.StructType,
     """JSON Lines read against ``schema``; unknown or misfit fields go to ``rescued_col``.
 
     Each line is parsed once into a string map; declared fields are cast from
-    it with ``try_cast``, and every other field, or a value that does not fit
+    it with ``try_cast``. A line that is not a JSON object is kept whole, and every other field, or a value that does not fit
     its type, is kept as JSON text. ``rescued_col`` is null when nothing is
     rescued. Adds ``source_file``.
     """
     raw = read_files(spark, path, "text", glob=glob, recursive=recursive)
     m = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
-    parsed = raw.select(m.alias("m"), F.col("_metadata.file_name").alias("source_file"))
+    parsed = raw.select("value", m.alias("m"), F.col("_metadata.file_name").alias("source_file"))
     names = [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}
     def misfit(k: Column, v: Column) -> Column:
@@ -189,6 +196,6 @@ def read_json_with_rescue(spark: SparkSession, path: str, schema: T.StructType,
             else F.col("m").getItem(n).alias(n) for n in names]
     return parsed.select(
         *cols,
-        F.when(F.size(rescued) > 0, F.to_json(rescued)).alias(rescued_col),
+        F.when(F.col("m").isNull() & (F.trim("value") != ""), F.col("value")).when(F.size(rescued) > 0, F.to_json(rescued)).alias(rescued_col),
         "source_file",
     )

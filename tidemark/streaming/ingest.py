@@ -110,6 +110,16 @@ def run_to_completion(
     return q
 
 
+def _readable(spark: SparkSession, fmt: str, path: str) -> bool:
+    try:
+        spark.read.format(fmt).load(path)
+    except AnalysisException as missing:
+        if not is_missing_table(missing):
+            raise
+        return False
+    return True
+
+
 def ingest(
     spark: SparkSession,
     landing: str,
@@ -125,8 +135,12 @@ def ingest(
     """One run of a bronze ingestion stream: new landed files appended once, stamped.
 
     Each micro-batch goes to its own ``batch_id=n`` folder of the table, so a
-    replayed batch rewrites its folder instead of appending twice.
+    replayed batch rewrites its folder instead of appending twice. A new
+    checkpoint would number its batches from 0 again and overwrite them, so it is
+    refused for a table that holds batches.
     """
+    if not _readable(spark, "text", f"{checkpoint}/metadata") and _readable(spark, "parquet", table_path):
+        raise ResetNotAllowed(f"{table_path} holds batches of another checkpoint than {checkpoint}")
     src = stamp(stream_files(spark, landing, fmt, schema, glob, **options), time_col, file_col)
 
     def append(batch: DataFrame, batch_id: int) -> None:
