@@ -128,7 +128,10 @@ def orders_with_customer_asof_from(silver: DataFrame, history: DataFrame) -> Dat
 
 
 def customer_order_summary_from(current: DataFrame, silver: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per live customer: distinct orders, delivered orders, first and last order time."""
+    """Per live customer: distinct orders, delivered orders, first and last order time.
+
+    ``delivered`` holds the order_id of every delivery event.
+    """
     per_order = silver.groupBy("customer_id", "order_id").agg(
         F.min("order_timestamp").alias("first_at"), F.max("order_timestamp").alias("last_at")
     )
@@ -199,6 +202,6 @@ def run_orders_with_customer_asof(spark: SparkSession, folder: str) -> DataFrame
 def run_customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return customer_order_summary_from(
         run_customers_current(spark, folder),
-        orders.silver_orders(spark, folder, ("order_id", "order_timestamp", "customer_id")),
-        orders.run_delivered_orders(spark, folder),
+        orders.silver_orders(spark, folder, ("order_id", "order_timestamp", "customer_id"), dedupe=False),
+        orders.status_events_all(spark, folder).where(F.col("order_status") == "delivered"),
     )

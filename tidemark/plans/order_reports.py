@@ -115,26 +115,20 @@ def status_before_order_from(order_lines: DataFrame, status_lines: DataFrame) ->
     )
 
 
-def region_daily_funnel_from(full_info: DataFrame) -> DataFrame:
-    per_order = full_info.groupBy(
-        F.to_date("order_timestamp").alias("order_date"), "store_region", "order_id"
-    ).agg(*[F.max(F.col("order_status") == s).alias(c) for s, c in FUNNEL_STEPS])
+def region_daily_funnel_from(silver: DataFrame, reached: DataFrame) -> DataFrame:
+    """Orders with any status event per day and region, and how many reached each status."""
+    distinct = silver.select(F.to_date("order_timestamp").alias("order_date"), "store_region", "order_id").distinct()
+    per_order = distinct.join(reached, "order_id")
     return per_order.groupBy("order_date", "store_region").agg(
         F.count(F.lit(1)).alias("orders"),
         *[F.count_if(F.col(c)).alias(c) for _, c in FUNNEL_STEPS],
     )
 
 
-def cancellation_rate_monthly_from(silver: DataFrame, cancelled: DataFrame) -> DataFrame:
-    tagged = (
-        silver.select(month_start("order_timestamp").alias("month"), "store_region", "order_id", F.lit(False).alias("c"))
-        .unionByName(
-            cancelled.select(month_start("order_timestamp").alias("month"), "store_region", "order_id", F.lit(True).alias("c"))
-        )
-        .distinct()
-    )
-    out = tagged.groupBy("month", "store_region").agg(
-        F.count_if(~F.col("c")).alias("orders"), F.count_if(F.col("c")).alias("cancelled")
+def cancellation_rate_monthly_from(silver: DataFrame, reached: DataFrame) -> DataFrame:
+    distinct = silver.select(month_start("order_timestamp").alias("month"), "store_region", "order_id").distinct()
+    out = distinct.join(reached, "order_id", "left").groupBy("month", "store_region").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("canceled").alias("cancelled")
     )
     return out.withColumn("cancel_rate", F.col("cancelled") / F.col("orders"))
 
@@ -190,9 +184,11 @@ def heavy_customers_from(silver: DataFrame, share: float = 0.01) -> DataFrame:
     Per-customer counts come from one aggregate with a map-side partial step
     (a guest account with a large share is reduced before the shuffle). The
     total is summed from those counts (a null customer is its own group), so
-    silver is computed once; only that single number reaches the driver.
+    silver is computed once, into a table; only that single number reaches the driver.
     """
-    counts = silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_estimate")).persist()
+    spark, path = silver.sparkSession, workspace(silver.sparkSession, "customer_counts")
+    silver.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders_estimate")).write.parquet(path)
+    counts = spark.read.parquet(path)
     total = counts.agg(F.sum("orders_estimate")).first()[0] or 0
     heavy = counts.where(F.col("customer_id").isNotNull() & (F.col("orders_estimate") >= F.lit(share * total)))
     return heavy
@@ -311,14 +307,14 @@ def run_status_before_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_region_daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct-order counts only, so repeated landed lines need no de-duplication here."""
-    info = orders.full_order_info_from(orders.status_events_all(spark, folder), orders.silver_orders(spark, folder, dedupe=False))
-    return region_daily_funnel_from(info)
+    reached = orders.reached_statuses(orders.status_events_all(spark, folder), FUNNEL_STEPS)
+    return region_daily_funnel_from(orders.silver_orders(spark, folder, dedupe=False), reached)
 
 
 def run_cancellation_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    silver = orders.silver_orders(spark, folder, dedupe=False)
-    info = orders.full_order_info_from(orders.status_events_all(spark, folder), silver)
-    return cancellation_rate_monthly_from(silver, orders.cancelled_orders_from(info))
+    events = orders.status_events_all(spark, folder).where(F.col("order_status") == "canceled")
+    reached = orders.reached_statuses(events, (("canceled", "canceled"),))
+    return cancellation_rate_monthly_from(orders.silver_orders(spark, folder, dedupe=False), reached)
 
 
 def run_notification_optin_by_region(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,18 +119,21 @@ def delivered_orders_from(full_info: DataFrame) -> DataFrame:
     )
 
 
-def region_summary_from(silver: DataFrame, delivered: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Distinct orders, delivered and cancelled orders per region, in one grouping (no loop)."""
-    tagged = (
-        silver.select("store_region", "order_id", F.lit("o").alias("kind"))
-        .unionByName(delivered.select("store_region", "order_id", F.lit("d").alias("kind")))
-        .unionByName(cancelled.select("store_region", "order_id", F.lit("c").alias("kind")))
-        .distinct()
-    )
-    return tagged.groupBy("store_region").agg(
-        F.count_if(F.col("kind") == "o").alias("total_orders"),
-        F.count_if(F.col("kind") == "d").alias("delivered_orders"),
-        F.count_if(F.col("kind") == "c").alias("cancelled_orders"),
+def reached_statuses(status_silver: DataFrame, steps: tuple[tuple[str, str], ...]) -> DataFrame:
+    """One row per order with a flag for each (status, column) of ``steps``: whether any event has exactly that status.
+
+    Reports that count distinct orders join this instead of all pairs of events and order lines.
+    """
+    return status_silver.groupBy("order_id").agg(*[F.max(F.col("order_status") == s).alias(c) for s, c in steps])
+
+
+def region_summary_from(silver: DataFrame, reached: DataFrame) -> DataFrame:
+    """Distinct orders, delivered and cancelled orders per region, from :func:`reached_statuses`."""
+    per_order = silver.select("store_region", "order_id").distinct().join(reached, "order_id", "left")
+    return per_order.groupBy("store_region").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if("delivered").alias("delivered_orders"),
+        F.count_if("canceled").alias("cancelled_orders"),
     )
 
 
@@ -204,11 +207,10 @@ def run_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct-order counts only, so repeated landed lines need no de-duplication here."""
-    info = full_order_info_from(status_events_all(spark, folder), silver_orders(spark, folder, dedupe=False))
-    return region_summary_from(
-        silver_orders(spark, folder, ("order_id", "store_region"), dedupe=False), delivered_orders_from(info),
-        cancelled_orders_from(info),
-    )
+    closed = ("delivered", "canceled")
+    events = status_events_all(spark, folder).where(F.col("order_status").isin(*closed))
+    silver = silver_orders(spark, folder, ("order_id", "store_region"), dedupe=False)
+    return region_summary_from(silver, reached_statuses(events, tuple((s, s) for s in closed)))
 
 
 def order_rule_report(lines: DataFrame) -> DataFrame:

@@ -88,6 +88,7 @@ def run_quality_gate(spark: SparkSession, folder: str, max_rate: float = DEFAULT
 
 def check_gate(spark: SparkSession, folder: str, max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
     """The gate, raising :class:`~tidemark.operators.expectations.GateClosed` when any rule fails it."""
-    g = run_quality_gate(spark, folder, max_rate).cache()
+    found = run_quality_gate(spark, folder, max_rate)
+    g = spark.createDataFrame(found.collect(), found.schema)  # one row per rule
     require_gate(g)
     return g
