@@ -170,11 +170,15 @@ def delivery_hours_quantiles_from(delivered: DataFrame, accuracy: int = 10_000)
     )
 
 
-def daily_customers_approx_from(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact order counts and HyperLogLog++ distinct customers per day and region."""
+def daily_customers_approx_from(silver: DataFrame, precision: int = 14) -> DataFrame:
+    """Exact order counts and estimated distinct customers per day and region.
+
+    The sketches list small sets as they are, so a day with few customers isn't
+    miscounted; larger sets have a relative standard error of 1.04 / 2^(precision / 2).
+    """
     return silver.groupBy(F.to_date("order_timestamp").alias("order_date"), "store_region").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("distinct_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision))).alias("distinct_customers"),
     )
 
 

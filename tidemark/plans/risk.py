@@ -6,7 +6,8 @@ before the final one, describing the order as it stood then. Open orders are
 scored as they stand now (their latest event). A snapshot's features are the
 status reached, the hours since the order was placed, and what was known when
 it was placed: store region, notification opt-in, hour of day and weekday,
-coupon use, whether the customer is on file, and the customer's order count.
+coupon use, whether the customer had registered, and the customer's orders on
+earlier days.
 The model is a logistic regression in a Spark ML pipeline, so feature
 building, fitting and scoring all run distributed; the held-out split is by
 order, so snapshots of one order never sit on both sides.
@@ -18,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import customers, order_reports, orders
@@ -26,19 +27,28 @@ from tidemark.session import use_utc, workspace
 from tidemark.sources.feeds import ORDER_COLUMNS, read_landed
 
 FINISHED = ("delivered", "canceled")
-OPEN = ("placed", "preparing", "on the way")
-NUMERIC = ("opt_in", "hour", "weekday", "has_coupon", "known_customer", "customer_orders_log", "hours_in")
+NUMERIC = ("opt_in", "hour", "weekday", "has_coupon", "known_customer", "earlier_orders_log", "hours_in")
 ORDER_NUMERIC = NUMERIC[:-1]
 
 
-def order_features(current_orders: DataFrame, current_customers: DataFrame) -> DataFrame:
-    """One feature row per order (latest landing of each order)."""
-    per_customer = current_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_orders"))
-    known = current_customers.select("customer_id", F.lit(1.0).alias("known_customer"))
-    o = current_orders.where(F.col("order_timestamp").isNotNull())
+def order_features(current_orders: DataFrame, customer_events: DataFrame) -> DataFrame:
+    """One feature row per order (latest landing of each order).
+
+    ``customer_events`` are the cleaned customer changes. Only what was known
+    when the order was placed counts: whether the customer had registered by
+    then, and the customer's orders on earlier days.
+    """
+    day = F.to_date("order_timestamp").alias("day")
+    registered = customer_events.groupBy("customer_id").agg(F.min("timestamp_datetime").alias("registered_at"))
+    # Summed over one row per customer and day, so a customer with very many orders is no single large group.
+    before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = current_orders.groupBy("customer_id", day).agg(F.count(F.lit(1)).alias("n")).select(
+        "customer_id", "day", F.sum("n").over(before).alias("earlier_orders")
+    )
     return (
-        o.join(per_customer, "customer_id", "left")
-        .join(known, "customer_id", "left")
+        current_orders.withColumn("day", F.to_date("order_timestamp"))
+        .join(earlier, ["customer_id", "day"], "left")
+        .join(registered, "customer_id", "left")
         .select(
             "order_id",
             F.coalesce(F.lower(F.trim("store_region")), F.lit("unknown")).alias("region"),
@@ -46,40 +56,38 @@ def order_features(current_orders: DataFrame, current_customers: DataFrame) -> D
             F.hour("order_timestamp").cast("double").alias("hour"),
             F.dayofweek("order_timestamp").cast("double").alias("weekday"),
             F.col("coupon_code").isNotNull().cast("double").alias("has_coupon"),
-            F.coalesce("known_customer", F.lit(0.0)).alias("known_customer"),
-            F.log1p(F.coalesce("customer_orders", F.lit(0)).cast("double")).alias("customer_orders_log"),
+            (F.col("registered_at") <= F.col("order_timestamp")).cast("double").alias("known_customer"),
+            F.log1p(F.col("earlier_orders").cast("double")).alias("earlier_orders_log"),
             F.col("order_timestamp").alias("placed_at"),
         )
         .na.fill(0.0, list(ORDER_NUMERIC))
     )
 
 
-def labelled(features: DataFrame, latest_status: DataFrame, events: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def labelled(features: DataFrame, latest_status: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(snapshots of finished orders with a label, open orders as they stand now).
 
-    ``events`` are the silver status events with a timestamp; without them each
-    finished order gives one snapshot at its order time.
+    ``events`` are the silver status events with a timestamp. Every order that
+    is not finished is open: orders with an unknown status, without any status
+    event, and orders that only the status feed knows, too.
     """
-    st = latest_status.select("order_id", "order_status", F.col("order_status_timestamp").alias("final_at"))
-    fin = st.where(F.col("order_status").isin(*FINISHED)).select(
-        "order_id", "final_at", (F.col("order_status") == "canceled").cast("double").alias("label")
-    )
-    if events is None:
-        snaps = fin.select("order_id", F.lit("placed").alias("step"), F.lit(None).cast("timestamp").alias("at"), "label")
-    else:
-        ev = events.select("order_id", F.col("order_status").alias("step"), F.col("order_status_timestamp").alias("at"))
-        snaps = ev.join(fin, "order_id").where(F.col("at") < F.col("final_at")).drop("final_at")
-    open_ = st.where(F.col("order_status").isin(*OPEN)).select(
-        "order_id", F.col("order_status").alias("step"), F.col("final_at").alias("at")
+    st = latest_status.select("order_id", "order_status", F.col("order_status_timestamp").alias("at"))
+    finished = F.coalesce(F.col("order_status").isin(*FINISHED), F.lit(False))
+    fin = st.where(finished).select(
+        "order_id", F.col("at").alias("final_at"), (F.col("order_status") == "canceled").cast("double").alias("label")
     )
+    ev = events.select("order_id", F.col("order_status").alias("step"), F.col("order_status_timestamp").alias("at"))
+    snaps = ev.join(fin, "order_id").where(F.col("at") < F.col("final_at")).drop("final_at").join(features, "order_id")
+    open_ = features.join(st, "order_id", "full_outer").where(~finished).withColumnRenamed("order_status", "step")
 
-    def with_features(df: DataFrame) -> DataFrame:
+    def complete(df: DataFrame) -> DataFrame:
         hours = (F.unix_micros("at") - F.unix_micros("placed_at")) / 3.6e9
-        return df.join(features, "order_id").withColumn(
-            "hours_in", F.coalesce(F.greatest(hours, F.lit(0.0)), F.lit(0.0))
-        ).withColumn("step", F.coalesce(F.lower(F.trim("step")), F.lit("unknown")))
+        return df.withColumns({
+            "hours_in": F.greatest(hours, F.lit(0.0)),
+            "step": F.lower(F.trim("step")),
+        }).na.fill(0.0, list(NUMERIC)).na.fill("unknown", ["region", "step"])
 
-    return with_features(snaps), with_features(open_)
+    return complete(snaps), complete(open_)
 
 
 def pipeline() -> Pipeline:
@@ -146,7 +154,9 @@ def run_cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     # The customer table is built without observed rule metrics: a fitted model
     # keeps its training plan, and observation handles cannot be serialized.
     events = customers.customers_clean_from(customers.customer_lines(spark, folder), keep_lineage=True, check=False)
-    feats = order_features(current, customers.customers_current_from(events)).cache()
+    path = workspace(spark, "order-features")
+    order_features(current, events).write.parquet(path)
+    feats = spark.read.parquet(path)
     events = order_reports.status_events(spark, folder)
     latest = order_reports.order_latest_status_from(events)
     finished, open_ = labelled(feats, latest, events)
