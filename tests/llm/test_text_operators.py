@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, fluency, line_dedup, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
+from tidemark.llm.blocks import sample_by_hash
 from tidemark.llm.components import connected_components
 from tidemark.llm.queries import default_ranks
 
@@ -120,6 +121,19 @@ def test_rule_order_never_changes_the_verdict(docs):
     assert rows == {(r.doc_id, r.quality.kept) for r in backwards.collect()}
 
 
+def test_rules_keep_other_scripts_and_reject_shouting(spark):
+    texts = ["это обычный текст о том как USA и EU ведут дела друг с другом", "THIS IS ALL IN CAPITALS AND GOES ON FOR SOME TIME, YOU SEE"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.quality.kept for r in rules.judge(rows).collect()} == {0: True, 1: False}
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    chosen = [{r.doc_id for r in sample_by_hash(table, "doc_id", 500).collect()} for table in (rows, rows.repartition(7))]
+    assert chosen[0] == chosen[1] and len(chosen[0]) == 500
+    assert sample_by_hash(rows.limit(30), "doc_id", 500).count() == 30
+
+
 def test_bpe_equals_the_library(docs):
     ranks = default_ranks()
     library = tiktoken.Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import workspace
 
@@ -41,6 +42,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, chosen by a hash of ``key``.
+
+    A filter first leaves about twice as many, so that the last task's input
+    doesn't grow with the number of partitions.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.filter(place < 2 * most).orderBy(F.xxhash64(key), *rows.columns).limit(most)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
     """Split a text column into blocks of about ``limit`` bytes; a longer text is a block of its own. Null is empty."""
     column = column.cast(pa.large_string()).fill_null("")

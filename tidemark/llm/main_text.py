@@ -137,8 +137,8 @@ def extract(pages: DataFrame, sample_rows: int = 500) -> DataFrame:
     At most ``sample_rows`` labelled pages are read to learn the weights. Null
     and empty pages, and pages without content, give an empty text.
     """
-    labelled = pages.select("html").filter(F.lower("html").rlike("<(article|main)[ >]")).limit(sample_rows)
-    weights = learn_weights(labelled.toArrow().column(0).to_pylist())
+    labelled = pages.select("html").filter(F.lower("html").rlike("<(article|main)[ >]"))
+    weights = learn_weights([row["html"] for row in labelled.head(sample_rows)])
 
     @F.arrow_udf("string")
     def texts(html: pa.Array) -> pa.Array:

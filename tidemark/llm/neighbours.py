@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import stored
+from tidemark.llm.blocks import sample_by_hash, stored
 
 BLOCK_ROWS = 1024
 
@@ -90,7 +90,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int
     queries = queries.filter(usable).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>"))
     schema = "query_id long, rank int, vec_id long, score double"
 
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow().column(0).combine_chunks()
+    sample = sample_by_hash(vectors, "vec_id", sample_rows).select("embedding").toArrow().column(0).combine_chunks()
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], schema)
     sample = _matrix(sample)

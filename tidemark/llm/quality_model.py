@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import Block, hash_spans, list_array, mix, text_blocks, word_spans
+from tidemark.llm.blocks import Block, hash_spans, list_array, mix, sample_by_hash, text_blocks, word_spans
 
 FEATURES = 1 << 18
 PAIR = 0xD6E8FEB86659FD93
@@ -60,7 +60,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> np.ndarr
     ``labels`` has doc_id and a label 0 or 1; rows with a null in either are left
     out. Without labelled documents all weights are 0 and every score is 0.5.
     """
-    chosen = labels.filter("doc_id is not null and label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
+    known = labels.select("doc_id", "label").filter("doc_id is not null and label is not null")
+    chosen = sample_by_hash(known, "doc_id", most_rows)
 
     def sparse(batches):
         for batch in batches:

@@ -108,12 +108,9 @@ def many_repeated_lines(rows: Rows) -> np.ndarray:
 
 
 def shouting(rows: Rows) -> np.ndarray:
-    """Over half of the ASCII letters are capitals."""
-    found = []
-    for text in rows.texts:
-        kinds = np.bincount(text >> 5, minlength=8)  # 64 to 95 has the capitals, 96 to 127 the small letters
-        found.append(kinds[2] > kinds[3])
-    return np.array(found, bool)
+    """Over half of the characters in words are capitals of A-Z, so a name in capitals in another script is none."""
+    capitals = [np.count_nonzero(text - np.uint8(65) < 26) for text in rows.texts]
+    return 2 * np.array(capitals, np.int64) > rows.counts["word_chars"]
 
 
 def few_letters(rows: Rows) -> np.ndarray:
@@ -169,5 +166,6 @@ def judge(docs: DataFrame, sample_rows: int = 500) -> DataFrame:
     empty table gives an empty table. At most ``sample_rows`` texts are read to
     order the rules.
     """
-    sample = docs.select("text").limit(sample_rows).toArrow().column(0).combine_chunks()
+    # head() reads only as many partitions as it needs, where limit() would gather rows of each one in a single task.
+    sample = pa.array([row["text"] for row in docs.select("text").head(sample_rows)], pa.string())
     return docs.withColumn("quality", _cascade(order_rules(sample))("text"))
