@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.blocks import Block, hash_spans, list_array, ragged_take, text_blocks
 
@@ -260,13 +261,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
-    @F.arrow_udf("ids array<int>, ends array<int>")
-    def tokens(texts: pa.Array) -> pa.Array:
-        parts = [encode_block(block, shared.value) for block in text_blocks(texts)]
-        ids, ends, counts = (np.concatenate(x) for x in zip((np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64)), *parts))
-        return pa.StructArray.from_arrays([list_array(ids, counts), list_array(ends, counts)], ["ids", "ends"])
+    others = docs.drop("tokens")
+    schema = StructType(others.schema.fields + StructType.fromDDL("tokens struct<ids: array<int>, ends: array<int>>").fields)
 
-    return docs.withColumn("tokens", tokens("text"))
+    def tokens(batches):
+        # One output batch a block: the ids of a whole input batch would be several times its size.
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                ids, ends, counts = encode_block(block, shared.value)
+                found = pa.StructArray.from_arrays([list_array(ids, counts), list_array(ends, counts)], ["ids", "ends"])
+                rows = batch.slice(block.first, len(block))
+                yield pa.RecordBatch.from_arrays([*rows.columns, found], [*rows.schema.names, "tokens"])
+
+    return others.mapInArrow(tokens, schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
