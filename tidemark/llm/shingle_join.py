@@ -94,38 +94,49 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].astype(np.int64))
 
 
-def _fingerprints(words: int, percent: int):
+def _fingerprints(words: int):
     def run(batches):
         for batch in batches:
-            sizes, ids, sketches, keys = [], [], [], []
+            sizes, ids, sketches = [], [], []
             for grams in _gram_sets(batch.column(1), words):
                 sizes.append(len(grams))
                 ids.append(_set_id(grams) if len(grams) else None)
                 odd = np.bincount((grams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                own = []
-                if len(grams):
-                    bands = size_bands(percent, 1 << len(grams).bit_length())
-                    band = next(i for i, (hi, _) in enumerate(bands) if hi >= len(grams))
-                    own = [index_keys(grams, i, bands[i][1]) for i in (band, band + 1)]
-                keys.append(np.concatenate(own) if own else grams)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                     list_array(np.concatenate(sketches), [SKETCH_WORDS] * len(sketches)),
-                    list_array(np.concatenate(keys).view(np.int64), [len(x) for x in keys]),
                 ],
-                ["doc_id", "n_shingles", "set_id", "sketch", "keys"],
+                ["doc_id", "n_shingles", "set_id", "sketch"],
             ) if len(batch) else pa.RecordBatch.from_pylist([], OUT_FINGERPRINTS)
 
     return run
 
 
 OUT_FINGERPRINTS = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]
+    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64()))]
 )
 
 
+def _index(words: int, percent: int):
+    """Each set's id and the keys that it is indexed under."""
+
+    def run(batches):
+        for batch in batches:
+            ids, keys = [], []
+            for grams in _gram_sets(batch.column(0), words):
+                if len(grams):
+                    bands = size_bands(percent, 1 << len(grams).bit_length())
+                    band = next(i for i, (hi, _) in enumerate(bands) if hi >= len(grams))
+                    ids.append(_set_id(grams))
+                    keys.append(np.concatenate([index_keys(grams, i, bands[i][1]) for i in (band, band + 1)]))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), list_array(np.concatenate(keys).view(np.int64), [len(x) for x in keys])], ["set_id", "keys"])
+
+    return run
+
+
 def _sets_by_id(words: int):
     """Keep the rows whose n-grams are the set asked for; another text may carry the same document id."""
 
@@ -170,11 +181,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     component_id. An empty table gives an empty table.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>"
-    prints = stored(docs.mapInArrow(_fingerprints(words, percent), schema), "fingerprints")
+    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>"
+    prints = stored(docs.mapInArrow(_fingerprints(words), schema), "fingerprints")
 
     key = Window.partitionBy("key")
-    groups = prints.select(F.explode("keys").alias("key"), "set_id").withColumns({"low": F.min("set_id").over(key), "high": F.max("set_id").over(key)})
+    # The keys take more room than the texts, so they go straight to the shuffle and are not stored.
+    index = docs.select("text").mapInArrow(_index(words, percent), "set_id long, keys array<long>")
+    groups = index.select(F.explode("keys").alias("key"), "set_id").withColumns({"low": F.min("set_id").over(key), "high": F.max("set_id").over(key)})
     shared = groups.filter("low < high").select("key", "set_id").distinct()
     known = prints.select("set_id", F.col("n_shingles").alias("n"), "sketch", "doc_id").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
