@@ -200,6 +200,24 @@ def test_fluency_prefers_the_order_it_learnt(spark):
     assert scores[101].n_tokens == 0 and scores[101].log_likelihood == 0
 
 
+def test_fluency_tells_rare_words_from_unknown_ones(spark):
+    # Invented words, each in too few texts to be among the most frequent.
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(2000)] * 8
+    draw.shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::400])) for i in range(400)], "doc_id long, text string")
+    texts = spark.createDataFrame([(0, " ".join(words[:2000])), (1, " ".join(f"{w}qx" for w in words[:2000]))], docs.schema)
+    means = {r.doc_id: r.fluency.mean_log_likelihood for r in fluency.score(texts, fluency.train(docs)).collect()}
+    assert means[0] > means[1] + 1
+
+
+def test_fluency_sees_further_than_the_next_word(spark):
+    rows = [(i, f"{'ab'[i % 2]} m " * 20) for i in range(40)] + [(100, "a m b m " * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.fluency for r in fluency.score(docs, fluency.train(docs.filter("doc_id < 100"))).collect()}
+    assert min(scores[0].mean_log_likelihood, scores[1].mean_log_likelihood) > scores[100].mean_log_likelihood + 0.5
+
+
 def test_empty_tables(spark, empty):
     ranks = default_ranks()
     labels = spark.createDataFrame([], "doc_id long, label int")
