@@ -89,7 +89,7 @@ def test_lines_equal_brute_force(docs):
         kept = []
         for line in (row.text or "").split("\n"):
             words, repeat = set(WORD.findall(line)), False
-            if len(words) >= 5:
+            if words and len(line.strip()) >= 10:
                 repeat = any(100 * len(words & s) >= 80 * len(words | s) for s in seen)
                 seen.append(words)
             kept += [] if repeat else [line]
@@ -99,6 +99,14 @@ def test_lines_equal_brute_force(docs):
     assert {r.doc_id: r.text for r in found.collect()} == expected | {None: "a row without an id"}
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    same = "All rights reserved.\n这是一个没有空格的段落它会在两页上出现\nSummary"
+    near = "one two three four five six seven eight nine ten"
+    rows = [(1, f"{same}\n{near}"), (2, f"{same}\n{near.replace('five', 'other')}")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "Summary"}
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(1)
     rows = [(i, "w " * draw.randint(0, 60), "ab"[i % 3 > 0]) for i in range(3000)] + [(None, "odd row", None), (5, "again", "a")]

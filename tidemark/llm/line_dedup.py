@@ -45,7 +45,8 @@ def _split_lines(docs: DataFrame) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """One row a line, with the hashes of its distinct words."""
     hashes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
-    return _split_lines(docs).select("doc_id", "line_no", F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("words"))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return _split_lines(docs).select("doc_id", "line_no", F.length(F.trim("line")).alias("chars"), words.alias("words"))
 
 
 def _rarity(docs: DataFrame) -> Column:
@@ -87,13 +88,13 @@ def _matched(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.filter(common >= _overlap_needed(F.size("x"), F.size("y"), percent)).select(F.col("later").alias("line")).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10) -> DataFrame:
     """Remove from every text the lines that match an earlier line of the table.
 
     Lines come in the order of doc_id and their place in the text. A line is
     removed if the words it shares with some earlier line are at least
-    ``percent`` % of the words in either; repeated words count once. Lines with
-    fewer than ``min_words`` distinct words, such as headings, stay.
+    ``percent`` % of the words in either; repeated words count once. Lines of
+    fewer than ``min_chars`` characters, such as one-word headings, stay.
 
     Returns ``docs`` (doc_id, text and any others) with the remaining lines in
     text, and ``removed_lines``, the number of lines removed; a column of that
@@ -104,11 +105,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_words: int = 5)
     rarity = _rarity(docs)
     ordered = F.transform("words", lambda w: rarity[w.bitwiseAND(F.lit(RARITY_CLASSES - 1)).cast("int")].bitwiseOR(F.shiftrightunsigned(w, 17)))
     sketch = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))")
-    lines = _lines(docs).select("doc_id", "line_no", F.size("words").alias("n"), sketch.alias("sketch"), F.sort_array(ordered).alias("words"))
+    lines = _lines(docs).select("doc_id", "line_no", "chars", F.size("words").alias("n"), sketch.alias("sketch"), F.sort_array(ordered).alias("words"))
     prefix = F.slice("words", 1, F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1)
-    lines = stored(lines.select("doc_id", "line_no", "n", "sketch", F.xxhash64("words").alias("set_id"), prefix.alias("prefix")), "lines")
+    lines = stored(lines.select("doc_id", "line_no", "chars", "n", "sketch", F.xxhash64("words").alias("set_id"), prefix.alias("prefix")), "lines")
     # Filtered only here, as a filter below would work out every line's words once more.
-    lines = lines.filter(F.col("n") >= min_words)
+    lines = lines.filter((F.col("n") > 0) & (F.col("chars") >= min_chars))
 
     first = F.min(F.struct("doc_id", "line_no", "n", "sketch", "prefix")).alias("first")
     sets = lines.groupBy("set_id").agg(first).select("first.*")
