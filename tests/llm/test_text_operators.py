@@ -189,6 +189,17 @@ def test_quality_model_on_held_out_texts(spark):
 def test_neighbours_equal_brute_force_when_all_are_searched(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 8)).round(1)
     vectors[50:90] = vectors[50]
+def test_main_text_survives_names_and_text_around_it():
+    labelled = ["<body><div><p>" + "plain words outside " * 200 + "</p></div><article class='comments'><div class=banner><p>some words here</p></div><div class=ad>buy</div></article></body>"] * 100
+    weights = main_text.learn_weights(labelled)
+    for html in (
+        "<body class='no-sidebar'><div><p>The whole text.</p></div></body>",
+        "<body class='sidebar'><article class='post comments-open comments'><p>The whole text.</p></article></body>",
+        "<div class='banner'><p>The whole text.</p></div><div class='ad'>Buy</div>",
+    ):
+        assert main_text.main_text(html, weights) == "The whole text."
+
+
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (None, [1.0] * 8)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")

@@ -9,12 +9,12 @@ Labelled pages are pages that mark their content with an article or main
 element. Weights are log-odds of words being content under an element, counted
 on a bounded sample of these pages, on top of counts for elements whose
 meaning in HTML or whose usual class name says that they are not content.
+Elements that surround content and other text alike have no weight.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -30,10 +30,15 @@ ASIDE_CLASSES = set(
     "ad ads advert adverts advertisement advertising banner sidebar comment comments cookie cookies notice notices menu navigation nav "
     "promo promotion sponsored share sharing social related recommended newsletter subscribe popup breadcrumb breadcrumbs footer".split()
 )
+#: Elements that say nothing about their text. The names of the page and of content elements describe the layout, not the text.
+NEUTRAL = set("html body div section span p center table tbody tr td".split())
+UNNAMED = CONTENT | {"html", "body"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Words that the counts start from.
 PRIOR = 200
+#: What the counts start from says of any element; also the score of words that no weight is known for.
+PLAIN_SCORE = math.log(PRIOR / (1 + PRIOR / 10))
 TAG_SCORE = -0.25
 #: For a whole run under an aside: it is left out anyway, and must not hide what follows it.
 ASIDE_SCORE = -1.0
@@ -45,6 +50,7 @@ class _Runs(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.runs, self.open, self.block, self.tags = [], [], 0, 0
+        self.enclosing = set()  # keys of elements around content elements
         self.feed(html)
         self.close()
 
@@ -54,13 +60,13 @@ class _Runs(HTMLParser):
         if tag == "br":
             self.runs.append((" ", self.runs[-1][1] if self.runs else frozenset(), self.block, 0))
         elif tag not in VOID:
-            words = {w for k, v in attrs if k in ("class", "id", "role") for w in re.findall(r"[a-z]+", (v or "").lower())}
             around = self.open[-1][1] if self.open else frozenset()
-            if tag == "header" and around & CONTENT:  # the heading of an article
-                tag_keys = words
-            else:
-                tag_keys = {tag} | {f".{w}" for w in words}
-            self.open.append((tag, around | tag_keys))
+            keys = set() if tag in UNNAMED else {f".{w}" for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()}
+            if tag in CONTENT:
+                self.enclosing |= around - CONTENT
+            if tag not in NEUTRAL and not (tag == "header" and around & CONTENT):  # that is the heading of an article
+                keys.add(tag)
+            self.open.append((tag, around | keys))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -85,17 +91,28 @@ def _is_aside(key: str) -> bool:
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """The log-odds of a word being content, for each element name and class word around it."""
-    inside, outside = Counter(), Counter()
+    """The log-odds of a word being content, for each element name and class name around it.
+
+    A usual aside name counts as content where it surrounds at least half of a
+    page's labelled words; a smaller part, such as an advert in an article, doesn't.
+    """
+    inside, outside, enclosing = Counter(), Counter(), set()
     for html in pages:
-        runs = _Runs(html).runs
-        if not any(keys & CONTENT for _, keys, _, _ in runs):
+        page, labelled, under = _Runs(html), 0, Counter()
+        runs = [(len(text.split()), keys, {key for key in keys if _is_aside(key)}) for text, keys, _, _ in page.runs if not keys & HIDDEN]
+        for words, keys, asides in runs:
+            if keys & CONTENT:
+                labelled += words
+                under.update(dict.fromkeys(asides, words))
+        if not labelled:
             continue
-        for text, keys, _, _ in runs:
-            asides = {key for key in keys if _is_aside(key)}
+        enclosing |= {key for key in page.enclosing if not _is_aside(key)}
+        for words, keys, asides in runs:
             # Words under a known aside say nothing about the plain elements there.
-            (inside if keys & CONTENT and not asides else outside).update(dict.fromkeys(asides or keys, len(text.split())))
-    known = {*inside, *outside, *ASIDE, *(f".{w}" for w in ASIDE_CLASSES)}
+            for key in asides or keys:
+                content = keys & CONTENT and (not asides or 2 * under[key] >= labelled)
+                (inside if content else outside)[key] += words
+    known = {*inside, *outside, *ASIDE, *(f".{w}" for w in ASIDE_CLASSES)} - enclosing
     weights = {}
     for key in known:
         for_content, against = (1, PRIOR) if _is_aside(key) else (PRIOR, 1 + PRIOR / 10)
@@ -119,7 +136,7 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """The main text, one block a line; empty if the page has none."""
     runs, scores, own = _Runs(html).runs, [], []
     for text, keys, _, tags in runs:
-        own.append(min((weights[key] for key in keys if key in weights), default=1.0))
+        own.append(min((weights[key] for key in keys if key in weights), default=PLAIN_SCORE))
         words = len(text.split())
         scores += [TAG_SCORE * tags, own[-1] * words if own[-1] > 0 else ASIDE_SCORE * bool(words)]
     start, end = best_region(scores)
