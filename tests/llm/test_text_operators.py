@@ -135,6 +135,18 @@ def test_rules_keep_other_scripts_and_reject_shouting(spark):
     assert {r.doc_id: r.quality.kept for r in rules.judge(rows).collect()} == {0: True, 1: False}
 
 
+def test_rules_keep_numbers_and_scripts_without_spaces(spark):
+    # Invented numbers and tokens.
+    texts = [
+        "4501042323994846 Call us on +1 (984) 555-5227 or 224.228.19.86 if it is for you",
+        " ".join(f"这是第{i}个没有空格的句子它比十五个字符还要长一些。" for i in "一二三四五六七八九十百千"),
+        " ".join(f"{i}averyveryverylongword" for i in "abcdefghijkl"),
+        "?!?! (((( )))) ---- ++++ a.... ,,,, ;;;; :::: !!!! ???? b----",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.quality.kept for r in rules.judge(rows).collect()} == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     chosen = [{r.doc_id for r in sample_by_hash(table, "doc_id", 500).collect()} for table in (rows, rows.repartition(7))]
@@ -177,6 +189,17 @@ def test_main_text_of_unseen_layout():
     assert main_text.main_text("", weights) == main_text.main_text("<script>x y z</script>", weights) == ""
 
 
+def test_main_text_survives_names_and_text_around_it():
+    labelled = ["<body><div><p>" + "plain words outside " * 200 + "</p></div><article class='comments'><div class=banner><p>some words here</p></div><div class=ad>buy</div></article></body>"] * 100
+    weights = main_text.learn_weights(labelled)
+    for html in (
+        "<body class='no-sidebar'><div><p>The whole text.</p></div></body>",
+        "<body class='sidebar'><article class='post comments-open comments'><p>The whole text.</p></article></body>",
+        "<div class='banner'><p>The whole text.</p></div><div class='ad'>Buy</div>",
+    ):
+        assert main_text.main_text(html, weights) == "The whole text."
+
+
 def test_quality_model_on_held_out_texts(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(w + "!!" * (i % 2) for w in draw.choices(["the", "of", "and", f"w{i}"], k=20)), i % 2) for i in range(400)]
@@ -189,17 +212,6 @@ def test_quality_model_on_held_out_texts(spark):
 def test_neighbours_equal_brute_force_when_all_are_searched(spark):
     vectors = np.random.default_rng(3).normal(size=(300, 8)).round(1)
     vectors[50:90] = vectors[50]
-def test_main_text_survives_names_and_text_around_it():
-    labelled = ["<body><div><p>" + "plain words outside " * 200 + "</p></div><article class='comments'><div class=banner><p>some words here</p></div><div class=ad>buy</div></article></body>"] * 100
-    weights = main_text.learn_weights(labelled)
-    for html in (
-        "<body class='no-sidebar'><div><p>The whole text.</p></div></body>",
-        "<body class='sidebar'><article class='post comments-open comments'><p>The whole text.</p></article></body>",
-        "<div class='banner'><p>The whole text.</p></div><div class='ad'>Buy</div>",
-    ):
-        assert main_text.main_text(html, weights) == "The whole text."
-
-
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (None, [1.0] * 8)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.blocks import BASE, Block, hash_spans, mix, ngram_hashes, text_blocks, word_spans
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+#: Letters, digits and the first bytes of characters outside ASCII.
+PLAIN = np.array([chr(i).isalnum() if i < 128 else i >= 0xC0 for i in range(256)])
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 5
 
@@ -98,9 +100,29 @@ def many_echoes(rows: Rows) -> np.ndarray:
     return rows.per_word("n_echoes") > 0.2
 
 
+def _long_latin_words(text: np.ndarray) -> bool:
+    """Whether words average over 15 characters, those with a letter of a script other than Latin left out."""
+    starts, ends, _ = word_spans(Block(0, text, np.array([0, len(text)])))
+    # Latin letters start with the bytes C3 to C9 or E1, general punctuation with C2 or E2.
+    other = np.concatenate([[0], np.cumsum((text >= 0xCA) & (text != 0xE1) & (text != 0xE2) | _other_e1(text))])
+    characters = np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])
+    latin = other[ends] == other[starts]
+    return bool(latin.any() and (characters[ends] - characters[starts])[latin].mean() > 15)
+
+
+def _other_e1(text: np.ndarray) -> np.ndarray:
+    """Characters that start with the byte E1 and are not Latin (which are U+1E00 to U+1EFF)."""
+    follows = np.append(text[1:], np.uint8(0))
+    return (text == 0xE1) & ((follows < 0xB8) | (follows > 0xBB))
+
+
 def odd_word_length(rows: Rows) -> np.ndarray:
+    """Words average under 2 or over 15 characters; scripts without spaces have no upper limit."""
     mean = rows.per_word("word_chars")
-    return (mean < 2) | (mean > 15)
+    odd = mean < 2
+    for i in np.flatnonzero(mean > 15):
+        odd[i] = _long_latin_words(rows.texts[i])
+    return odd
 
 
 def many_repeated_lines(rows: Rows) -> np.ndarray:
@@ -113,14 +135,14 @@ def shouting(rows: Rows) -> np.ndarray:
     return 2 * np.array(capitals, np.int64) > rows.counts["word_chars"]
 
 
-def few_letters(rows: Rows) -> np.ndarray:
-    """Under 60 % of the characters in words are letters; characters outside ASCII count as letters."""
-    letters = [np.count_nonzero((text & 0xDF) - np.uint8(65) < 26) + np.count_nonzero(text >= 0xC0) for text in rows.texts]
-    return np.array(letters, np.int64) < 0.6 * rows.counts["word_chars"]
+def many_marks(rows: Rows) -> np.ndarray:
+    """Under 60 % of the characters in words are letters or digits; characters outside ASCII count as letters."""
+    plain = [np.count_nonzero(PLAIN[text]) for text in rows.texts]
+    return np.array(plain, np.int64) < 0.6 * rows.counts["word_chars"]
 
 
 Rule = Callable[[Rows], np.ndarray]
-RULES: tuple[Rule, ...] = (many_symbols, many_echoes, odd_word_length, many_repeated_lines, shouting, few_letters)
+RULES: tuple[Rule, ...] = (many_symbols, many_echoes, odd_word_length, many_repeated_lines, shouting, many_marks)
 
 
 def order_rules(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
