@@ -223,6 +223,16 @@ def test_neighbours_equal_brute_force_when_all_are_searched(spark):
         assert [round(r.score, 6) for r in found if r.query_id == q] == [round(scores[i], 6) for i in best]
 
 
+@pytest.mark.parametrize("count", [10, 25, 600])
+def test_neighbours_at_the_default_share(spark, count):
+    vectors = np.random.default_rng(5).normal(size=(count, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id < 10")).collect()
+    best = {(q, int(i)) for q in range(10) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
+    assert len(found) == len(best) == 10 * min(20, count - 1)
+    assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.85 * len(best)
+
+
 def test_fluency_prefers_the_order_it_learnt(spark):
     rows = [(i, "the cat sat on the mat " * 5) for i in range(30)] + [(100, "mat the the on sat cat " * 5), (101, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -76,7 +76,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int
 
     Both tables have vec_id and embedding. Returns query_id, rank from 1, vec_id
     and score, the inner product in double precision; ties go to the smaller
-    vec_id. Each query is compared with at least ``share`` of the distinct vectors.
+    vec_id. Each query is compared with at least ``share`` of the distinct vectors,
+    and with enough of them to find ``k``, or all others if there are fewer.
     The default finds over 0.9 of the true neighbours even among random vectors of
     64 components, which have no clusters to use; embeddings with clusters need less.
 
@@ -114,7 +115,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, centroids: int
     def visits(rows: pa.Array) -> pa.Array:
         points = _matrix(rows)
         first, second = points[:, :half] @ books[0].T, points[:, half:] @ books[1].T
-        return pa.array([cells_to_visit(a, b, sizes, share * sizes.sum()) for a, b in zip(first, second)], pa.list_(pa.int32()))
+        wanted = max(share * sizes.sum(), k + 1)  # the query's own vector is among them
+        return pa.array([cells_to_visit(a, b, sizes, wanted) for a, b in zip(first, second)], pa.list_(pa.int32()))
 
     def in_blocks(rows: DataFrame, key: str) -> DataFrame:
         """Pack the rows of a cell into blocks of about BLOCK_ROWS rows."""
