@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.llm import bpe, fluency, line_dedup, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
+from tidemark.llm import bpe, fluency, language, line_dedup, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
 
 
@@ -102,3 +102,12 @@ def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a quarter of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(~held_out))
+    found = language.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
