@@ -98,7 +98,7 @@ def test_stream_from_a_stored_table(spark, tmp_path):
 
 
 def test_refresh_registers_layers(spark, tmp_path):
-    from tidemark.plans.refresh import Warehouse
+    from tidemark.plans.warehouse import Warehouse
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     wh.create_namespaces()

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
+RECORDS = "records"
 
 
 class ExpectationFailed(RuntimeError):
@@ -77,18 +78,22 @@ def enforce(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -
     a failed update from writing anything (a ``raise_error`` inside the plan
     could be pruned, or miss rows a drop rule removed first).
 
-    Returns the rows that pass every drop rule and an ``Observation`` whose
-    violation counts per warn and drop rule (seen before any drop) are filled
-    in by the same pass that computes the rows.
+    Returns the rows that pass every drop rule and an ``Observation`` that the
+    same pass fills in: the number of rows (``RECORDS``) and of violations per
+    rule, seen before any drop. :func:`observed_counts` reads it.
     """
     check_fail_rules(df, rules, table)
     obs = Observation()
-    counted = [r for r in rules if r.action != "fail"]
-    if counted:
-        df = df.observe(obs, *[F.count_if(~r.passed()).alias(r.name) for r in counted])
+    df = df.observe(obs, F.count(F.lit(1)).alias(RECORDS), *[F.count_if(~r.passed()).alias(r.name) for r in rules])
     return keep_passing(df, rules), obs
 
 
+def observed_counts(obs: Observation, rules: Sequence[Expectation]) -> list[tuple[str, str, int, int]]:
+    """(rule, action, passed, failed) of each rule, once the rows of :func:`enforce` have been written."""
+    seen = obs.get
+    return [(r.name, r.action, seen[RECORDS] - seen[r.name], seen[r.name]) for r in rules]
+
+
 def check_fail_rules(df: DataFrame, rules: Sequence[Expectation], table: str = "table") -> None:
     """Raise :class:`ExpectationFailed` if any row breaks a fail rule (an existence probe per rule).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import file_name, is_valid_email
@@ -68,10 +68,18 @@ def stamp(lines: DataFrame) -> DataFrame:
     })
 
 
+def checked_customers(lines: DataFrame, keep_lineage: bool = True) -> tuple[DataFrame, Observation]:
+    """Validated change lines ready for CDC, and the rule counts that writing them fills in."""
+    kept, counts = enforce(lines, customer_rules(), "customers_bronze_clean")
+    return _clean(kept, keep_lineage), counts
+
+
 def customers_clean_from(lines: DataFrame, keep_lineage: bool = False, check: bool = True) -> DataFrame:
     """Validated change lines ready for CDC (lineage kept on request for tie-breaks)."""
-    rules = customer_rules()
-    kept = enforce(lines, rules, "customers_bronze_clean")[0] if check else keep_passing(lines, rules)
+    return checked_customers(lines, keep_lineage)[0] if check else _clean(keep_passing(lines, customer_rules()), keep_lineage)
+
+
+def _clean(kept: DataFrame, keep_lineage: bool) -> DataFrame:
     out = stamp(kept)
     cols = list(CLEAN_COLUMNS) + (["file_path", "arrived_at", "line_no"] if keep_lineage else [])
     return out.select(*cols).withColumn("arrived_at", as_instant("arrived_at")) if keep_lineage else out.select(*cols)

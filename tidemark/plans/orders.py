@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import hours_between, parse_event_time, utc_instant, whole_days_between
@@ -51,6 +51,12 @@ def order_rules(cutoff: dt.datetime = ORDER_CUTOFF) -> list[Expectation]:
     ]
 
 
+def checked_orders(lines: DataFrame, cutoff: dt.datetime = ORDER_CUTOFF) -> tuple[DataFrame, Observation]:
+    """Silver orders from distinct landed order lines, and the rule counts that writing them fills in."""
+    kept, counts = enforce(convert_orders(lines), order_rules(cutoff), "orders_silver")
+    return kept.select(*SILVER_ORDER_COLUMNS), counts
+
+
 def orders_silver_from(lines: DataFrame, cutoff: dt.datetime = ORDER_CUTOFF, check: bool = True) -> DataFrame:
     """Silver orders from distinct landed order lines.
 
@@ -58,10 +64,9 @@ def orders_silver_from(lines: DataFrame, cutoff: dt.datetime = ORDER_CUTOFF, che
     :class:`~tidemark.operators.expectations.ExpectationFailed` is raised before
     anything is returned; the drop rule removes early or unreadable dates.
     """
-    converted = convert_orders(lines)
-    rules = order_rules(cutoff)
-    kept = enforce(converted, rules, "orders_silver")[0] if check else keep_passing(converted, rules)
-    return kept.select(*SILVER_ORDER_COLUMNS)
+    if check:
+        return checked_orders(lines, cutoff)[0]
+    return keep_passing(convert_orders(lines), order_rules(cutoff)).select(*SILVER_ORDER_COLUMNS)
 
 
 def orders_quarantine_from(lines: DataFrame, cutoff: dt.datetime = ORDER_CUTOFF) -> DataFrame:
@@ -87,6 +92,12 @@ def status_rules() -> list[Expectation]:
     return [Expectation("valid_order_status", F.col("order_status").isin(*KNOWN_STATUSES), "warn")]
 
 
+def checked_status(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """Silver status events, and the rule counts that writing them fills in."""
+    kept, counts = enforce(convert_status(lines), status_rules(), "status_silver")
+    return kept.select(*SILVER_STATUS_COLUMNS), counts
+
+
 def status_silver_from(lines: DataFrame, with_lineage: bool = False) -> DataFrame:
     """Silver status events: every line kept, time parsed; unknown statuses are only counted."""
     cols = list(SILVER_STATUS_COLUMNS) + (["file_path", "arrived_at", "line_no"] if with_lineage else [])

@@ -16,8 +16,9 @@ themselves carry it: data and tracking cannot disagree.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +29,9 @@ from pyspark.errors import AnalysisException
 from tidemark.session import is_missing_table
 
 SOURCE_PATH = "_source_path"
+# Readers of a table skip folders that begin with an underscore.
+LOADED_FILES = "_loaded_files"
+FILES_PER_GROUP = 10_000
 
 
 def relative_path(path: Column | str, root: str) -> Column:
@@ -130,6 +134,28 @@ def read_table_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The files that a table was loaded from: file_path and the number of the load, batch_id."""
+    try:
+        return spark.read.parquet(f"{table_path}/{LOADED_FILES}").select("file_path", "batch_id")
+    except AnalysisException as missing:
+        if is_missing_table(missing):
+            return spark.createDataFrame([], "file_path string, batch_id int")
+        raise
+
+
+def note_loaded_files(table_path: str, batch_id: int, files: DataFrame) -> None:
+    """Note the files (file_path) of one load; noting the same load again replaces its files."""
+    files.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{LOADED_FILES}/batch_id={batch_id}")
+
+
+def in_groups(files: DataFrame, most: int = FILES_PER_GROUP) -> Iterator[list[str]]:
+    """The paths (file_path) of ``files`` in lists of at most ``most``, so that no list grows with the backlog."""
+    paths = (row.file_path for row in files.select("file_path").toLocalIterator())
+    while group := list(islice(paths, most)):
+        yield group
+
+
 def load_new_files(
     spark: SparkSession,
     table_path: str,
@@ -137,32 +163,35 @@ def load_new_files(
     fmt: str = "parquet",
     glob: str | None = None,
     recursive: bool = False,
+    files_per_load: int = FILES_PER_GROUP,
 ) -> LoadReport:
     """Append the files under ``source`` that the table does not hold yet.
 
-    Only the list of pending paths reaches the driver. Rows carry their file's
-    full path in ``_source_path``. Added columns are kept (the table is read
-    with ``mergeSchema``); a changed type raises :class:`SchemaConflict` before
-    anything is appended. Counts come from an observation on the write itself.
+    What the table holds is looked up in a small table of loaded files beside it.
+    New files are loaded in groups, each into a folder of its own that is noted
+    only once it is complete, so a load that was cut off is done again instead
+    of twice. Rows carry their file's full path in ``_source_path``. Added
+    columns are kept (the table is read with ``mergeSchema``); a changed type
+    raises :class:`SchemaConflict` before the group is appended.
     """
-    listing = list_files(spark, source, glob, recursive)
-    exists = _table_exists(spark, table_path)
-    todo = pending_files(listing, read_table_merged(spark, table_path).select(SOURCE_PATH)) if exists else listing
-    paths = [r.file_path for r in todo.select("file_path").collect()]
-    if not paths:
-        return LoadReport(0, 0)
-    try:
-        new = read_files(spark, paths, fmt, mergeSchema="true")
-    except Py4JJavaError as conflict:
-        if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
-            raise
-        raise SchemaConflict("a column has different types in the new files") from conflict
-    new = new.withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
-    if exists:
-        check_compatible(read_table_merged(spark, table_path).schema, new.schema)
-    obs = Observation("load")
-    new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path)
-    return LoadReport(len(paths), int(obs.get["rows"]))
+    done = loaded_files(spark, table_path)
+    batch = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
+    files = rows = 0
+    for paths in in_groups(pending_files(list_files(spark, source, glob, recursive), done), files_per_load):
+        try:
+            new = read_files(spark, paths, fmt, mergeSchema="true")
+        except Py4JJavaError as conflict:
+            if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
+                raise
+            raise SchemaConflict("a column has different types in the new files") from conflict
+        new = new.withColumn(SOURCE_PATH, F.col("_metadata.file_path"))
+        if _table_exists(spark, table_path):
+            check_compatible(read_table_merged(spark, table_path).schema, new.schema)
+        obs = Observation("load")
+        new.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch}")
+        note_loaded_files(table_path, batch, spark.createDataFrame([(path,) for path in paths], "file_path string"))
+        files, rows, batch = files + len(paths), rows + int(obs.get["rows"]), batch + 1
+    return LoadReport(files, rows)
 
 
 def _field_fits(value: Column, dtype: T.DataType) -> Column:
@@ -175,13 +204,14 @@ def read_json_with_rescue(spark: SparkSession, path: str, schema: T.StructType,
                           recursive: bool = True, rescued_col: str = "_rescued_data") -> DataFrame:
     """JSON Lines read against ``schema``; unknown or misfit fields go to ``rescued_col``.
 
-    Each line is parsed once into a string map; declared fields are cast from
-    it with ``try_cast``. A line that is not a JSON object is kept whole, and every other field, or a value that does not fit
-    its type, is kept as JSON text. ``rescued_col`` is null when nothing is
-    rescued. Adds ``source_file``.
+    Each line is parsed once into a map of variants; declared fields are cast
+    from it with ``try_cast``. Every other field, and a value that does not fit
+    its type, is kept with its JSON type; a line that is not a JSON object is
+    kept whole. ``rescued_col`` is null when nothing is rescued. Adds
+    ``source_file``.
     """
     raw = read_files(spark, path, "text", glob=glob, recursive=recursive)
-    m = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
+    m = F.from_json("value", T.MapType(T.StringType(), T.VariantType()))
     parsed = raw.select("value", m.alias("m"), F.col("_metadata.file_name").alias("source_file"))
     names = [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}

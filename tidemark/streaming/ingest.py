@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import is_missing_table
-from tidemark.sources.files import read_files
+from tidemark.sources.files import check_compatible, in_groups, list_files, loaded_files, note_loaded_files, pending_files, read_files
 
 RESET_ALLOWED = "reset_allowed"
 
@@ -135,7 +135,8 @@ def ingest(
     """One run of a bronze ingestion stream: new landed files appended once, stamped.
 
     Each micro-batch goes to its own ``batch_id=n`` folder of the table, so a
-    replayed batch rewrites its folder instead of appending twice. A new
+    replayed batch rewrites its folder instead of appending twice. The files of
+    each batch are noted beside the table (:func:`~tidemark.sources.files.loaded_files`). A new
     checkpoint would number its batches from 0 again and overwrite them, so it is
     refused for a table that holds batches.
     """
@@ -144,7 +145,9 @@ def ingest(
     src = stamp(stream_files(spark, landing, fmt, schema, glob, **options), time_col, file_col)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with_line_position(batch).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        written = f"{table_path}/batch_id={batch_id}"
+        with_line_position(batch).write.mode("overwrite").parquet(written)
+        note_loaded_files(table_path, batch_id, spark.read.parquet(written).select(F.col("_source_path").alias("file_path")).distinct())
 
     return run_to_completion(src, checkpoint, foreach_batch=append)
 
@@ -195,24 +198,25 @@ def replace_table(spark: SparkSession, df: DataFrame, table_path: str) -> None:
 # ---------------------------------------------------------------- schema memory
 
 def remembered_schema(spark: SparkSession, folder: str, glob: str, schema_dir: str) -> T.StructType:
-    """Schema of a Parquet landing folder, inferred from file footers and kept between runs.
+    """Schema of a Parquet landing folder, inferred from each file's footer once and kept between runs.
 
-    Columns seen before are kept; columns that new files add are appended, so
-    a rerun picks up an added column without losing old ones.
+    A run opens only files that no earlier run has seen. Columns seen before are
+    kept and columns that new files add are appended; a changed type raises
+    :class:`~tidemark.sources.files.SchemaConflict`.
     """
     try:
-        saved = T.StructType.fromJson(json.loads(spark.read.text(schema_dir).first().value))
+        schema = T.StructType.fromJson(json.loads(spark.read.text(f"{schema_dir}/schema").first().value))
     except AnalysisException as exc:
         if not is_missing_table(exc):
             raise
-        saved = T.StructType([])
-    inferred = read_files(spark, folder, "parquet", glob=glob, recursive=True, mergeSchema="true").schema
-    fields = list(saved.fields)
-    names = {f.name for f in fields}
-    for f in inferred.fields:
-        if f.name not in names:
-            fields.append(f)
-    merged = T.StructType(fields)
-    if merged != saved:
-        spark.createDataFrame([(merged.json(),)], "s string").coalesce(1).write.mode("overwrite").text(schema_dir)
-    return merged
+        schema = T.StructType([])
+    seen = loaded_files(spark, schema_dir)
+    batch = (seen.agg(F.max("batch_id")).first()[0] or 0) + 1
+    for paths in in_groups(pending_files(list_files(spark, folder, glob), seen)):
+        found = read_files(spark, paths, "parquet", mergeSchema="true").schema
+        check_compatible(schema, found)
+        schema = T.StructType([*schema.fields, *(f for f in found.fields if f.name not in schema.names)])
+        spark.createDataFrame([(schema.json(),)], "s string").coalesce(1).write.mode("overwrite").text(f"{schema_dir}/schema")
+        note_loaded_files(schema_dir, batch, spark.createDataFrame([(path,) for path in paths], "file_path string"))
+        batch += 1
+    return schema
