@@ -83,7 +83,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_lines_equal_brute_force(docs):
+@pytest.mark.parametrize("few", [line_dedup.FEW_LINES, 2])
+def test_lines_equal_brute_force(docs, monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW_LINES", few)
     seen, expected = [], {}
     for row in sorted((r for r in docs.collect() if r.doc_id is not None), key=lambda r: r.doc_id):
         kept = []

@@ -7,10 +7,11 @@ word comes too late in either line, or whose word sketches differ too much can't
 be similar and go no further. The others are compared exactly, and the later
 line of a match is removed.
 
-Equal sets are joined by hash first. Then every line is compared with the
-earliest line of its length under each shared word, and only lines that this
-leaves standing are compared with all the earlier ones, so a large family of
-near copies doesn't become all its pairs. Only DataFrame functions are used.
+Equal sets are joined by hash first. Lines that share a word with few others are
+compared with each of them. Under a word that many lines share, every line is
+compared with the earliest line of its length, and only lines that this leaves
+standing are compared with all the earlier ones, so a large family of near copies
+doesn't become all its pairs. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import stored
 
-#: Words are counted in this many hash classes, so the list of counts has a fixed size.
-RARITY_CLASSES = 1 << 16
+#: So many of the most frequent words are ordered by their counts; all others come before them.
+RANKED_WORDS = 1 << 16
+RANK_SLOTS = 1 << 18
+#: Up to so many lines that share a word are compared pair by pair.
+FEW_LINES = 64
 FILTER_BITS = 1 << 22
 
 
@@ -50,11 +54,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """The rank of each hash class by the number of words in it, rarest first, in the upper 17 bits of a long."""
+    """The frequent words' ranks, the most frequent word last, in the upper 17 bits of a long.
+
+    A word finds its rank by the last bits of its hash. Words that aren't ranked
+    get 0, or the rank of a frequent word with the same bits; any order will do
+    that is the same for all lines.
+    """
     words = _split_lines(docs).select(F.explode(F.split("line", " ")).alias("word"))
-    classes = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(RARITY_CLASSES - 1)).alias("class")).count()
-    order = {row["class"]: rank for rank, row in enumerate(sorted(classes.collect(), key=lambda row: (row["count"], row["class"])))}
-    return _fixed_array(order.get(i, 0) << 47 for i in range(RARITY_CLASSES))
+    frequent = words.groupBy(F.xxhash64("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
+    ranks = {row.word & (RANK_SLOTS - 1): rank + 1 for rank, row in enumerate(reversed(frequent.collect()))}
+    return _fixed_array(ranks.get(slot, 0) << 46 for slot in range(RANK_SLOTS))
 
 
 def _overlap_needed(a: Column, b: Column, percent: int) -> Column:
@@ -103,7 +112,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
     empty text if all its lines go. An empty table gives an empty table.
     """
     rarity = _rarity(docs)
-    ordered = F.transform("words", lambda w: rarity[w.bitwiseAND(F.lit(RARITY_CLASSES - 1)).cast("int")].bitwiseOR(F.shiftrightunsigned(w, 17)))
+    ordered = F.transform("words", lambda w: rarity[w.bitwiseAND(F.lit(RANK_SLOTS - 1)).cast("int")].bitwiseOR(F.shiftrightunsigned(w, 18)))
     sketch = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))")
     lines = _lines(docs).select("doc_id", "line_no", "chars", F.size("words").alias("n"), sketch.alias("sketch"), F.sort_array(ordered).alias("words"))
     prefix = F.slice("words", 1, F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1)
@@ -113,20 +122,26 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
 
     first = F.min(F.struct("doc_id", "line_no", "n", "sketch", "prefix")).alias("first")
     sets = lines.groupBy("set_id").agg(first).select("first.*")
-    rows = sets.select(F.struct("doc_id", "line_no").alias("line"), "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    by_length = Window.partitionBy("word").orderBy("n")
-    near = (100 * F.lag("n").over(by_length) >= percent * F.col("n")) | (percent * F.lead("n").over(by_length) <= 100 * F.col("n"))
-    rows = stored(rows.repartition("word").withColumn("near", near).filter("near").drop("near"), "prefixes")
+    # One shuffle serves the counts, the centres and both sides of the join.
+    rows = sets.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    sized = rows.withColumn("size", F.count("*").over(Window.partitionBy("word"))).withColumn("line", F.struct("doc_id", "line_no"))
+    sharing = (F.col("x.word") == F.col("y.word")) & (F.col("x.line") < F.col("y.line")) & _may_match("x", "y", percent)
 
+    few = sized.filter(F.col("size").between(2, FEW_LINES))
+    pairs = few.alias("x").join(few.alias("y"), sharing).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
+
+    many = sized.filter(F.col("size") > FEW_LINES)
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    centre = F.min(F.struct("line", "n", "sketch", "place")).over(Window.partitionBy("word", band))
-    centred = rows.select(F.struct("line", "n", "sketch", "place").alias("y"), centre.alias("x"))
-    pairs = centred.filter((F.col("x.line") < F.col("y.line")) & _may_match("x", "y", percent))
-    matched = stored(_matched(pairs.select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later")), docs, percent), "matched")
+    member = F.struct("line", "n", "place", "sketch", "word")
+    centred = many.select(member.alias("y"), F.min(member).over(Window.partitionBy("word", band)).alias("x"))
+    centred = centred.select(F.when(sharing, F.col("x.line")).alias("earlier"), F.col("y.line").alias("later"), "y.n", "y.place", "y.sketch", "y.word")
+
+    met = stored(pairs.unionByName(centred, allowMissingColumns=True), "pairs")
+    matched = stored(_matched(met.filter("earlier is not null"), docs, percent), "matched")
 
+    rows = met.filter("word is not null").select(F.col("later").alias("line"), "n", "place", "sketch", "word")
     left = rows.join(matched, "line", "left_anti")
-    meets = (F.col("x.word") == F.col("y.word")) & (F.col("x.line") < F.col("y.line")) & _may_match("x", "y", percent)
-    pairs = left.alias("y").join(rows.alias("x"), meets).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
+    pairs = left.alias("y").join(rows.alias("x"), sharing).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
     matched = matched.union(stored(_matched(pairs, docs, percent), "matched"))
 
     place = F.struct("doc_id", "line_no")
