@@ -122,8 +122,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
 
     first = F.min(F.struct("doc_id", "line_no", "n", "sketch", "prefix")).alias("first")
     sets = lines.groupBy("set_id").agg(first).select("first.*")
-    # One shuffle serves the counts, the centres and both sides of the join.
-    rows = sets.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word")).repartition("word")
+    # One shuffle serves the counts, the centres and both sides of the join; without the filter, the join's would be another one.
+    rows = sets.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
+    rows = rows.filter("word is not null and n is not null and sketch is not null").repartition("word")
     sized = rows.withColumn("size", F.count("*").over(Window.partitionBy("word"))).withColumn("line", F.struct("doc_id", "line_no"))
     sharing = (F.col("x.word") == F.col("y.word")) & (F.col("x.line") < F.col("y.line")) & _may_match("x", "y", percent)
 
