@@ -8,62 +8,123 @@ be similar and go no further. The others are compared exactly, and the later
 line of a match is removed.
 
 Equal sets are joined by hash first. Lines that share a word with few others are
-compared with each of them. Under a word that many lines share, every line is
-compared with the earliest line of its length, and only lines that this leaves
-standing are compared with all the earlier ones, so a large family of near copies
-doesn't become all its pairs. Only DataFrame functions are used.
+paired with each of them. Under a word that many lines share, every line is paired
+with the earliest line of its length. Each line is first compared with the one
+partner that shares most of its rare words; only lines that this leaves standing
+are compared with all others, so a large family of near copies doesn't become all
+its pairs. Texts are cut into lines and words over Arrow batches; all joins are
+Spark's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import stored
+from tidemark.llm.blocks import Block, hash_spans, list_array, mix, stored, text_blocks, word_spans
 
-#: So many of the most frequent words are ordered by their counts; all others come before them.
-RANKED_WORDS = 1 << 16
-RANK_SLOTS = 1 << 18
+#: Words are counted in this many hash classes, so the list of counts has a fixed size.
+RARITY_CLASSES = 1 << 17
 #: Up to so many lines that share a word are compared pair by pair.
 FEW_LINES = 64
-FILTER_BITS = 1 << 22
-
-
-def _fixed_array(values: Iterable[int]) -> Column:
-    """A literal array; the optimiser evaluates the cast once."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
-
-
-def _split_lines(docs: DataFrame) -> DataFrame:
-    """One row a line. Other white space becomes a space, so that lines split at a plain character."""
-    others = "\t\v\f\r"
-    odd = F.lit(False)
-    for space in others:
-        odd |= F.col("text").contains(space)
-    plain = F.when(odd, F.translate("text", others, " " * len(others))).otherwise(F.col("text"))
-    return docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row a line, with the hashes of its distinct words."""
-    hashes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
-    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    return _split_lines(docs).select("doc_id", "line_no", F.length(F.trim("line")).alias("chars"), words.alias("words"))
-
-
-def _rarity(docs: DataFrame) -> Column:
-    """The frequent words' ranks, the most frequent word last, in the upper 17 bits of a long.
-
-    A word finds its rank by the last bits of its hash. Words that aren't ranked
-    get 0, or the rank of a frequent word with the same bits; any order will do
-    that is the same for all lines.
-    """
-    words = _split_lines(docs).select(F.explode(F.split("line", " ")).alias("word"))
-    frequent = words.groupBy(F.xxhash64("word").alias("word")).count().orderBy(F.desc("count"), "word").limit(RANKED_WORDS)
-    ranks = {row.word & (RANK_SLOTS - 1): rank + 1 for rank, row in enumerate(reversed(frequent.collect()))}
-    return _fixed_array(ranks.get(slot, 0) << 46 for slot in range(RANK_SLOTS))
+FILTER_BITS = 1 << 24
+PRIME = (1 << 31) - 1
+
+
+class Lines(NamedTuple):
+    """The lines of a block that have words: row and number within the text, length, and distinct words by rarity."""
+
+    row: np.ndarray
+    line_no: np.ndarray
+    chars: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+
+
+def _lines(block: Block, ranks: np.ndarray) -> Lines:
+    starts, ends, _ = word_spans(block)
+    breaks = np.flatnonzero(block.data == 10)
+    # A line begins with each text and after each line feed; of two at the same byte, the later text's has the words.
+    begins = np.concatenate([breaks + 1, block.offsets[:-1]])
+    row = np.concatenate([np.searchsorted(block.offsets, breaks, "right") - 1, np.arange(len(block))])
+    order = np.lexsort((begins, row))
+    begins, row = begins[order], row[order]
+    line_no = np.arange(len(row)) - np.searchsorted(row, row)
+
+    line = np.searchsorted(begins, starts, "right") - 1
+    hashes = hash_spans(block.data, starts, ends)
+    code = (ranks[(hashes % np.uint64(RARITY_CLASSES)).astype(np.int64)] << np.uint64(46)) | (hashes >> np.uint64(18))
+    used, first, counts = np.unique(line, return_index=True, return_counts=True)
+    characters = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))
+    chars = characters[ends[first + counts - 1]] - characters[starts[first]]
+    order = np.lexsort((code, line))
+    code, line = code[order], line[order]
+    new = np.append(True, (code[1:] != code[:-1]) | (line[1:] != line[:-1]))[: len(code)]
+    return Lines(row[used], line_no[used], chars, np.unique(line[new], return_counts=True)[1], code[new])
+
+
+def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_CLASSES, np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            starts, ends, _ = word_spans(block)
+            hashes = hash_spans(block.data, starts, ends)
+            counts += np.bincount((hashes % np.uint64(RARITY_CLASSES)).astype(np.int64), minlength=RARITY_CLASSES)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["class", "n"])
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """The rank of each hash class by the number of words in it, rarest first."""
+    counted = docs.select("text").mapInArrow(_class_counts, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_CLASSES, np.int64)
+    counts[counted["class"].to_numpy()] = counted["n"].to_numpy()
+    return np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
+
+
+def _prefixes(ranks, percent: int, min_chars: int):
+    """Each line's size, sketch, an id of its set of words, and its first words by rarity."""
+
+    def run(batches):
+        for batch in batches:
+            for block in text_blocks(batch.column(1)):
+                found = _lines(block, ranks.value)
+                if not len(found.sizes):
+                    continue
+                n, ends = found.sizes, np.cumsum(found.sizes)
+                sketch = np.bitwise_xor.reduceat(np.uint64(1) << (found.words & np.uint64(63)), ends - n)
+                ids = mix(np.add.reduceat(mix(found.words), ends - n) + n.astype(np.uint64))
+                length = n - (percent * n + 99) // 100 + 1
+                inside = np.arange(len(found.words)) - np.repeat(ends - n, n) < np.repeat(length, n)
+                columns = [batch.column(0).take(pa.array(block.first + found.row)), pa.array(found.line_no.astype(np.int32)), pa.array(n.astype(np.int32))]
+                columns += [pa.array(sketch.view(np.int64)), pa.array(ids.view(np.int64)), list_array(found.words[inside].view(np.int64), length)]
+                lines = pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "n", "sketch", "set_id", "prefix"])
+                yield lines.filter(pa.array(found.chars >= min_chars))
+
+    return run
+
+
+def _word_sets(ranks, members):
+    """The words of the lines that a Bloom filter lets through."""
+
+    def run(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for block in text_blocks(batch.column(1)):
+                found = _lines(block, ranks.value)
+                doc_id = ids[block.first + found.row]
+                bit = (doc_id % PRIME * 31 + found.line_no) % FILTER_BITS
+                wanted = (members.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) > 0
+                columns = [pa.array(doc_id[wanted]), pa.array(found.line_no[wanted].astype(np.int32))]
+                words = found.words[np.repeat(wanted, found.sizes)].view(np.int64)
+                yield pa.RecordBatch.from_arrays([*columns, list_array(words, found.sizes[wanted])], ["doc_id", "line_no", "words"])
+
+    return run
 
 
 def _overlap_needed(a: Column, b: Column, percent: int) -> Column:
@@ -78,21 +139,19 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     return (1 + F.least(nx - px - 1, ny - py - 1) >= needed) & (differing <= nx + ny - 2 * needed)
 
 
-def _matched(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The later lines of the pairs (earlier, later) that are similar enough."""
-    ends = stored(pairs.select("earlier", "later").distinct(), "pairs")
+def _matched(ends: DataFrame, docs: DataFrame, ranks, percent: int) -> DataFrame:
+    """The later lines of the distinct pairs (earlier, later) that are similar enough."""
     wanted = ends.select(F.explode(F.array("earlier", "later")).alias("line")).distinct()
-    bit = F.pmod(F.xxhash64("line"), F.lit(FILTER_BITS))
-    bits = wanted.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(line), {FILTER_BITS}) & 63 as int)))").alias("bits"))
-    cells = {row["cell"]: row["bits"] for row in bits.collect()}
-    # A fixed-size Bloom filter keeps most other lines out of the join's shuffle.
-    members = _fixed_array(cells.get(i, 0) for i in range(FILTER_BITS // 64))
-    lines = _lines(docs).select(F.struct("doc_id", "line_no").alias("line"), "words")
-    sets = lines.withColumn("b", bit).filter(
-        F.getbit(F.element_at(members, (F.shiftright("b", 6) + 1).cast("int")), (F.col("b") % 64).cast("int")) == 1
-    )
-    sets = stored(sets.join(wanted, "line", "left_semi").select("line", "words").dropDuplicates(["line"]), "sets")
-    both = ends.join(sets.toDF("earlier", "x"), "earlier").join(sets.toDF("later", "y"), "later")
+    bit = (F.pmod("line.doc_id", F.lit(PRIME)) * 31 + F.col("line.line_no")) % FILTER_BITS
+    bits = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("cell"))
+    cells = bits.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
+    members = np.zeros(FILTER_BITS // 64, np.uint64)
+    members[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+    # A filter of fixed size keeps most other lines out of the join's shuffle.
+    sets = docs.mapInArrow(_word_sets(ranks, docs.sparkSession.sparkContext.broadcast(members)), "doc_id long, line_no int, words array<long>")
+    sets = sets.select(F.struct("doc_id", "line_no").alias("line"), "words").join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    sets = stored(sets, "sets")
+    both = ends.select("earlier", "later").join(sets.toDF("earlier", "x"), "earlier").join(sets.toDF("later", "y"), "later")
     common = F.size(F.array_intersect("x", "y"))
     return both.filter(common >= _overlap_needed(F.size("x"), F.size("y"), percent)).select(F.col("later").alias("line")).distinct()
 
@@ -111,17 +170,13 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
     are. Rows with the same id count as one document. Every row stays, with an
     empty text if all its lines go. An empty table gives an empty table.
     """
-    rarity = _rarity(docs)
-    ordered = F.transform("words", lambda w: rarity[w.bitwiseAND(F.lit(RANK_SLOTS - 1)).cast("int")].bitwiseOR(F.shiftrightunsigned(w, 18)))
-    sketch = F.expr("aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(word & 63 as int)))")
-    lines = _lines(docs).select("doc_id", "line_no", "chars", F.size("words").alias("n"), sketch.alias("sketch"), F.sort_array(ordered).alias("words"))
-    prefix = F.slice("words", 1, F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1)
-    lines = stored(lines.select("doc_id", "line_no", "chars", "n", "sketch", F.xxhash64("words").alias("set_id"), prefix.alias("prefix")), "lines")
-    # Filtered only here, as a filter below would work out every line's words once more.
-    lines = lines.filter((F.col("n") > 0) & (F.col("chars") >= min_chars))
-
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    ranks = docs.sparkSession.sparkContext.broadcast(_rarity(texts))
+    schema = "doc_id long, line_no int, n int, sketch long, set_id long, prefix array<long>"
+    lines = stored(texts.mapInArrow(_prefixes(ranks, percent, min_chars), schema), "lines")
     first = F.min(F.struct("doc_id", "line_no", "n", "sketch", "prefix")).alias("first")
     sets = lines.groupBy("set_id").agg(first).select("first.*")
+
     # One shuffle serves the counts, the centres and both sides of the join; without the filter, the join's would be another one.
     rows = sets.select("doc_id", "line_no", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
     rows = rows.filter("word is not null and n is not null and sketch is not null").repartition("word")
@@ -138,12 +193,15 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
     centred = centred.select(F.when(sharing, F.col("x.line")).alias("earlier"), F.col("y.line").alias("later"), "y.n", "y.place", "y.sketch", "y.word")
 
     met = stored(pairs.unionByName(centred, allowMissingColumns=True), "pairs")
-    matched = stored(_matched(met.filter("earlier is not null"), docs, percent), "matched")
+    ends = stored(met.filter("earlier is not null").groupBy("earlier", "later").count(), "ends")
+    closest = ends.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+    matched = stored(_matched(stored(closest, "ends"), texts, ranks, percent), "matched")
 
     rows = met.filter("word is not null").select(F.col("later").alias("line"), "n", "place", "sketch", "word")
     left = rows.join(matched, "line", "left_anti")
     pairs = left.alias("y").join(rows.alias("x"), sharing).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
-    matched = matched.union(stored(_matched(pairs, docs, percent), "matched"))
+    pairs = pairs.union(ends.select("earlier", "later").join(matched, F.col("later") == F.col("line"), "left_anti")).distinct()
+    matched = matched.union(stored(_matched(stored(pairs, "ends"), texts, ranks, percent), "matched"))
 
     place = F.struct("doc_id", "line_no")
     repeats = lines.groupBy("set_id").agg(F.min(place).alias("line"), F.count("*").alias("times"))
