@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, line_dedup, mixing, rules, shingle_join
-from tidemark.llm.blocks import stored
+from tidemark.llm.blocks import release_shuffles, stored
 from tidemark.llm.queries import default_ranks
 
 
@@ -57,4 +57,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        release_shuffles(spark)
     return docs

@@ -6,12 +6,13 @@ return). Words, lines and n-grams are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import workspace
@@ -42,6 +43,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold: Spark drops shuffle files once their plans are collected as garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of ``key``.
 

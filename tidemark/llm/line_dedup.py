@@ -18,7 +18,7 @@ Spark's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import Block, hash_spans, list_array, mix, stored, text_blocks, word_spans
+from tidemark.llm.blocks import Block, hash_spans, list_array, mix, release_shuffles, stored, text_blocks, word_spans
 
 #: Words are counted in this many hash classes, so the list of counts has a fixed size.
 RARITY_CLASSES = 1 << 17
@@ -46,7 +46,8 @@ class Lines(NamedTuple):
     words: np.ndarray
 
 
-def _lines(block: Block, ranks: np.ndarray) -> Lines:
+def _lines(block: Block, ranks: np.ndarray, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Lines:
+    """Cut a block into lines and words, or only the lines that ``wanted`` picks by row and number."""
     starts, ends, _ = word_spans(block)
     breaks = np.flatnonzero(block.data == 10)
     # A line begins with each text and after each line feed; of two at the same byte, the later text's has the words.
@@ -57,6 +58,9 @@ def _lines(block: Block, ranks: np.ndarray) -> Lines:
     line_no = np.arange(len(row)) - np.searchsorted(row, row)
 
     line = np.searchsorted(begins, starts, "right") - 1
+    if wanted:
+        kept = wanted(row, line_no)[line]
+        starts, ends, line = starts[kept], ends[kept], line[kept]
     hashes = hash_spans(block.data, starts, ends)
     code = (ranks[(hashes % np.uint64(RARITY_CLASSES)).astype(np.int64)] << np.uint64(46)) | (hashes >> np.uint64(18))
     used, first, counts = np.unique(line, return_index=True, return_counts=True)
@@ -116,13 +120,15 @@ def _word_sets(ranks, members):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                found = _lines(block, ranks.value)
-                doc_id = ids[block.first + found.row]
-                bit = (doc_id % PRIME * 31 + found.line_no) % FILTER_BITS
-                wanted = (members.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) > 0
-                columns = [pa.array(doc_id[wanted]), pa.array(found.line_no[wanted].astype(np.int32))]
-                words = found.words[np.repeat(wanted, found.sizes)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([*columns, list_array(words, found.sizes[wanted])], ["doc_id", "line_no", "words"])
+                doc_id = ids[block.first : block.first + len(block)]
+
+                def wanted(row: np.ndarray, line_no: np.ndarray) -> np.ndarray:
+                    bit = (doc_id[row] % PRIME * 31 + line_no) % FILTER_BITS
+                    return (members.value[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) > 0
+
+                found = _lines(block, ranks.value, wanted)
+                columns = [pa.array(doc_id[found.row]), pa.array(found.line_no.astype(np.int32)), list_array(found.words.view(np.int64), found.sizes)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "words"])
 
     return run
 
@@ -193,9 +199,11 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
     centred = centred.select(F.when(sharing, F.col("x.line")).alias("earlier"), F.col("y.line").alias("later"), "y.n", "y.place", "y.sketch", "y.word")
 
     met = stored(pairs.unionByName(centred, allowMissingColumns=True), "pairs")
+    release_shuffles(docs.sparkSession)
     ends = stored(met.filter("earlier is not null").groupBy("earlier", "later").count(), "ends")
     closest = ends.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
     matched = stored(_matched(stored(closest, "ends"), texts, ranks, percent), "matched")
+    release_shuffles(docs.sparkSession)
 
     rows = met.filter("word is not null").select(F.col("later").alias("line"), "n", "place", "sketch", "word")
     left = rows.join(matched, "line", "left_anti")
