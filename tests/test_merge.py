@@ -136,3 +136,13 @@ def test_merge_from_csv_files(spark, tmp_path):
     out = catalog.merge_csv_files(spark, str(tmp_path / "target.csv"), str(tmp_path / "source.csv"), str(tmp_path / "cat"))
     assert [tuple(r) for r in out.collect()] == [
         (101, "Lamp", 10.5, "current"), (102, "Desk", 89.0, "update"), (200, "Shelf", 30.0, "new")]
+
+
+def test_an_emptied_catalog_keeps_its_versions(spark, tmp_path):
+    catalog_rows = spark.createDataFrame([(1, "a", 1.0, "current")], "product_id long, product_name string, price double, status string")
+    updates = spark.createDataFrame([(1, "a", None, "delete", 2), (5, "e", 2.0, "new", 4), (5, "e", 3.0, "new", 4), (None, "n", 3.0, "new", 4), (5, "e", 9.0, "update", 5)],
+                                    "product_id long, product_name string, price double, status string, batch_no int")
+    table = catalog.build_versions(spark, catalog_rows, updates, str(tmp_path / "emptied"))
+    assert [r.num_rows for r in catalog.history_from(table).orderBy("version").collect()] == [1, 1, 0, 0, 3, 3]
+    assert table.read(3).count() == 0
+    assert sorted((r.product_name, r.price) for r in table.read(5).collect()) == [("e", 9.0), ("e", 9.0), ("n", 3.0)]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 T_PREFIX = "__t_"
@@ -154,33 +154,38 @@ def merge(target: DataFrame, source: DataFrame, key: str, clauses: Sequence, che
 
 
 class VersionedTable:
-    """A table kept as one folder per version plus a change folder per version.
+    """A table kept as the rows that each version changed; no version is stored in full.
 
-    ``<root>/data/version=<n>/`` holds the table at version ``n`` and
-    ``<root>/changes/version=<n>/`` the rows that version changed, so any
-    version can be read back and the history is an aggregate over changes.
+    ``<root>/changes/version=<n>/`` holds the changed rows and
+    ``<root>/versions/version=<n>/`` the operation, so a version that changed
+    nothing, or left the table empty, is known too.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
 
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/data/version={version}"
-
-    def change_path(self, version: int) -> str:
-        return f"{self.root}/changes/version={version}"
-
-    def write(self, version: int, table: DataFrame, changes: DataFrame, operation: str) -> None:
-        table.write.mode("errorifexists").parquet(self.data_path(version))
-        changes.withColumn("operation", F.lit(operation)).write.mode("errorifexists").parquet(self.change_path(version))
+    def write(self, version: int, changes: DataFrame, operation: str) -> None:
+        changes.write.mode("errorifexists").parquet(f"{self.root}/changes/version={version}")
+        log = self.spark.createDataFrame([(operation,)], "operation string").coalesce(1)
+        log.write.mode("errorifexists").parquet(f"{self.root}/versions/version={version}")
 
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.data_path(version))
+        """The table at a version: for each key, the rows of the last version that changed it.
 
-    def all_versions(self) -> DataFrame:
-        """Every version's rows with a ``version`` column (partition discovery)."""
-        return self.spark.read.parquet(f"{self.root}/data")
+        A merge treats all rows of a key alike, so these are all its rows. Rows
+        without a key never match and stay as they were inserted.
+        """
+        changes = self.changes().filter(F.col("version") <= version)
+        key = F.coalesce(f"after_{self.key}", f"before_{self.key}")
+        last = F.max("version").over(Window.partitionBy("key"))
+        current = changes.withColumn("key", key).withColumn("last", last).filter("(key is null or version = last) and change_type <> 'delete'")
+        return current.select(*[F.col(c).alias(c.removeprefix("after_")) for c in changes.columns if c.startswith("after_")])
 
-    def all_changes(self) -> DataFrame:
+    def versions(self) -> DataFrame:
+        """One row per version: version and operation."""
+        return self.spark.read.parquet(f"{self.root}/versions")
+
+    def changes(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/changes")

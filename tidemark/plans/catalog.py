@@ -8,13 +8,13 @@ version ``b - 1``. Clauses, first true wins:
 * matched and status exactly ``delete``: remove the row;
 * not matched and status exactly ``new``: insert id, name, price and ``new``.
 
-Anything else does nothing. Each version is written to its own folder, which
+Anything else does nothing. Each version stores the rows that it changed, which
 also cuts the lineage between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import (
@@ -50,51 +50,37 @@ def merge_batch(catalog: DataFrame, updates: DataFrame, batch_no: int, check_dup
 
 
 def build_versions(spark: SparkSession, catalog: DataFrame, updates: DataFrame, root: str,
-                   last_batch: int = LAST_BATCH) -> VersionedTable:
-    """Write version 0 and one version per batch, at least up to ``last_batch``; a batch without rows changes nothing."""
-    table = VersionedTable(spark, root)
+                   last_batch: int | None = None) -> VersionedTable:
+    """Write version 0 and one version per batch; a batch without rows changes nothing.
+
+    Batches up to ``last_batch`` are merged; by default all of them, and at least :data:`LAST_BATCH`.
+    """
+    table = VersionedTable(spark, root, KEY)
     base = catalog.select(*CATALOG_COLUMNS)
     initial_changes = base.select(
         F.lit("insert").alias("change_type"), *[F.lit(None).cast(base.schema[c].dataType).alias(f"before_{c}") for c in CATALOG_COLUMNS],
         *[F.col(c).alias(f"after_{c}") for c in CATALOG_COLUMNS],
     )
-    table.write(0, base, initial_changes, "CREATE")
-    top = max(last_batch, updates.agg(F.max("batch_no")).first()[0] or 0)
-    current = table.read(0)
-    for b in range(1, int(top) + 1):
-        outcome = merge_batch(current, updates, b)
-        # Both outputs of a version come from the same classified rows: keep
-        # them for the two writes instead of joining twice.
-        outcome.rows = outcome.rows.persist()
-        table.write(b, outcome.result(), outcome.changes(), "MERGE")
-        outcome.rows.unpersist()
-        current = table.read(b)
+    table.write(0, initial_changes, "CREATE")
+    if last_batch is None:
+        last_batch = max(LAST_BATCH, updates.agg(F.max("batch_no")).first()[0] or 0)
+    for b in range(1, last_batch + 1):
+        table.write(b, merge_batch(table.read(b - 1), updates, b).changes(), "MERGE")
     return table
 
 
 def history_from(table: VersionedTable) -> DataFrame:
     """Rows inserted, updated and deleted per version, and the row count after it."""
-    ch = table.all_changes().groupBy("version").agg(
-        F.first("operation").alias("operation"),
-        F.count_if(F.col("change_type") == "insert").alias("num_inserted_rows"),
-        F.count_if(F.col("change_type") == "update").alias("num_updated_rows"),
-        F.count_if(F.col("change_type") == "delete").alias("num_deleted_rows"),
-    )
-    sizes = table.all_versions().groupBy("version").agg(F.count(F.lit(1)).alias("num_rows"))
-    versions = sizes.select("version")
-    return (
-        versions.join(ch, "version", "left").join(sizes, "version", "left")
-        .select(
-            F.col("version").cast("int").alias("version"),
-            F.coalesce("operation", F.when(F.col("version") == 0, "CREATE").otherwise("MERGE")).alias("operation"),
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("num_inserted_rows", "num_updated_rows", "num_deleted_rows")],
-            F.col("num_rows").cast("bigint"),
-        )
-    )
+    kinds = {"num_inserted_rows": "insert", "num_updated_rows": "update", "num_deleted_rows": "delete"}
+    counts = table.changes().groupBy("version").agg(*[F.count_if(F.col("change_type") == kind).alias(name) for name, kind in kinds.items()])
+    versions = table.versions().join(counts, "version", "left").fillna(0, list(kinds))
+    # One row a version, so a single window is enough.
+    total = F.sum(F.col("num_inserted_rows") - F.col("num_deleted_rows")).over(Window.orderBy("version"))
+    return versions.select("version", "operation", *kinds, total.alias("num_rows"))
 
 
 def change_feed_from(table: VersionedTable) -> DataFrame:
-    ch = table.all_changes()
+    ch = table.changes()
     deleted = F.col("change_type") == "delete"
     return ch.select(
         F.col("version").cast("int").alias("version"),
@@ -133,19 +119,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "product_catalog"), read_table(spark, folder, "catalog_updates")
 
 
-def _versions(spark: SparkSession, folder: str) -> VersionedTable:
-    catalog, updates = _inputs(spark, folder)
-    return build_versions(spark, catalog, updates, workspace(spark, "catalog"))
+def _versions(spark: SparkSession, folder: str, last_batch: int | None = None) -> VersionedTable:
+    return build_versions(spark, *_inputs(spark, folder), workspace(spark, "catalog"), last_batch)
 
 
 def run_products_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge batch 1 into the catalog, writing the result as version 1."""
-    catalog, updates = _inputs(spark, folder)
-    table = VersionedTable(spark, workspace(spark, "catalog"))
-    base = catalog.select(*CATALOG_COLUMNS)
-    outcome = merge_batch(base, updates, 1)
-    table.write(1, outcome.result(), outcome.changes(), "MERGE")
-    return table.read(1)
+    """The catalog after merging batch 1, which is stored as version 1."""
+    return _versions(spark, folder, last_batch=1).read(1)
 
 
 def run_catalog_merge_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +138,7 @@ def run_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_catalog_as_of(spark: SparkSession, folder: str, version: int = DEFAULT_VERSION) -> DataFrame:
-    return _versions(spark, folder).read(version).select(*CATALOG_COLUMNS)
+    return _versions(spark, folder, last_batch=version).read(version)
 
 
 def run_catalog_change_feed(spark: SparkSession, folder: str) -> DataFrame:
