@@ -202,6 +202,22 @@ def test_main_text_survives_names_and_text_around_it():
         assert main_text.main_text(html, weights) == "The whole text."
 
 
+ARTICLE = "The council met on Monday.\nIt will meet again."
+
+
+@pytest.mark.parametrize("html", [
+    "<p class='notice'>We use cookies<p>The council met on Monday.<p>It will meet again.",
+    "<form action='/x'><div><p>The council met on Monday.</p><p>It will meet again.</p></div></form>",
+    "<div class='site-header'>Daily News</div><div class='has-sidebar'><p>The council met on Monday.</p><p>It will meet again.</p></div>"
+    "<div class='comments-area'>Nice one</div><div class='widget-area'>Archive</div><div id='cookie-notice'>We use cookies</div><div class='site-footer'>Imprint</div>",
+    "<form><article><div class='entry-header'>The council met on Monday.</div><p>It will meet again.</p><ol class='comment-list'><li><article>Nice one</article><li>Indeed</ol></article></form>",
+    "<ul class='menu'><li>Home<li>News</ul><p>The council met on Monday.<p>It will meet again.<table><tr><td class='ad'>Buy<td class='ad'>Now</table>",
+])
+def test_main_text_leaves_out_all_but_the_article(html):
+    labelled = ["<nav><a>home page</a></nav><article><p>some words here</p></article><footer>end</footer>"] * 3
+    assert main_text.main_text(html, main_text.learn_weights(labelled)) == ARTICLE
+
+
 def test_quality_model_on_held_out_texts(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(w + "!!" * (i % 2) for w in draw.choices(["the", "of", "and", f"w{i}"], k=20)), i % 2) for i in range(400)]
