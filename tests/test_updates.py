@@ -122,6 +122,11 @@ def test_loads_go_in_groups_and_are_made_up_for(spark, tmp_path):
 
 
 def test_rescued_values_keep_their_json_type(spark, tmp_path):
-    write_json(str(tmp_path), "a.json", [{"a": 1, "qty": 5, "tags": ["x", 2], "o": {"k": True}}, {"a": "one"}])
-    found = read_json_with_rescue(spark, str(tmp_path), spark.createDataFrame([], "a long").schema).collect()
-    assert {(r.a, r._rescued_data) for r in found} == {(1, '{"qty":5,"tags":["x",2],"o":{"k":true}}'), (None, '{"a":"one"}')}
+    os.makedirs(tmp_path / "in")
+    with open(tmp_path / "in" / "a.json", "w") as file:
+        file.write('{"a":1,"s":"x","qty":5,"tags":["x",2],"o":{"k":true}}\n{"a":"one","s":7}\n{"a":1.5,"s":null}\n{"a":null}\n')
+    found = read_json_with_rescue(spark, str(tmp_path / "in"), spark.createDataFrame([], "a long, s string").schema)
+    assert found.schema["s"].dataType.simpleString() == "string"
+    assert {(r.a, r.s, r._rescued_data) for r in found.collect()} == {
+        (1, "x", '{"qty":5,"tags":["x",2],"o":{"k":true}}'), (None, "7", '{"a":"one"}'), (None, None, '{"a":1.5}'), (None, None, None)
+    }

@@ -218,12 +218,11 @@ def read_json_with_rescue(spark: SparkSession, path: str, schema: T.StructType,
     def misfit(k: Column, v: Column) -> Column:
         ok = F.lit(False)
         for n in names:
-            ok = ok | ((k == F.lit(n)) & _field_fits(v, types[n]))
+            ok = ok | ((k == F.lit(n)) & _field_fits(v.try_cast("string"), types[n]))
         return ~ok
 
     rescued = F.map_filter("m", misfit)
-    cols = [F.col("m").getItem(n).try_cast(types[n]).alias(n) if not isinstance(types[n], T.StringType)
-            else F.col("m").getItem(n).alias(n) for n in names]
+    cols = [F.col("m").getItem(n).try_cast("string").try_cast(types[n]).alias(n) for n in names]
     return parsed.select(
         *cols,
         F.when(F.col("m").isNull() & (F.trim("value") != ""), F.col("value")).when(F.size(rescued) > 0, F.to_json(rescued)).alias(rescued_col),
