@@ -5,10 +5,8 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
-from tidemark.plans import customers
-from tidemark.streaming import bronze, jobs
+from tidemark.streaming import bronze, cdc, jobs
 from tidemark.streaming.ingest import ResetNotAllowed
 
 
@@ -54,15 +52,68 @@ def test_cdc_stream_late_delete_and_revival(spark, tmp_path):
         [change(1, 300, "UPDATE", "a2"), {**change(2, 200, "DELETE"), "name": None, "email": None}],
         [change(1, 200, "UPDATE", "late"), change(2, 150, "UPDATE", "older than delete"), change(3, 50, "NEW", "c")],
     ]
-    all_rows = []
     for i, wave in enumerate(waves):
         write_json(landing, f"w{i}.json", wave, mtime=1_700_000_000 + i * 100)
-        all_rows += wave
         jobs.customers_cdc_stream(spark, landing, root, cp)
-    got = {r.customer_id: r.name for r in spark.read.parquet(f"{root}/current").collect()}
+    got = {r.customer_id: r.name for r in jobs.read_customers_current(spark, root).collect()}
     assert got == {1: "a2", 3: "c"}
 
 
+@pytest.mark.parametrize("history", [False, True])
+def test_cdc_batch_rewrites_only_its_buckets(spark, tmp_path, history):
+    landing, root, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    write_json(landing, "a.json", [change(i, 100, "NEW", f"n{i}") for i in range(200)])
+    jobs.customers_cdc_stream(spark, landing, root, cp, history)
+    write_json(landing, "b.json", [change(7, 200, "UPDATE", "new"), {**change(8, 300, "DELETE"), "name": None}])
+    jobs.customers_cdc_stream(spark, landing, root, cp, history)
+    written = [name for name in os.listdir(f"{root}/batch_id=1") if name.startswith("bucket=")]
+    assert 1 <= len(written) <= 2 and len([n for n in os.listdir(f"{root}/batch_id=0") if n.startswith("bucket=")]) > 40
+    assert sorted(r.folder for r in cdc.replaced_folders(spark, root).collect()) == sorted(f"{root}/batch_id=0/{name}" for name in written)
+    if history:
+        rows = {(r.customer_id, r.name, r["__START_AT"].timestamp(), r["__END_AT"] and r["__END_AT"].timestamp()) for r in jobs.read_customers_history(spark, root).collect()}
+        assert rows == {(i, f"n{i}", 100, {7: 200, 8: 300}.get(i)) for i in range(200)} | {(7, "new", 200, None)}
+    else:
+        rows = {r.customer_id: r.name for r in jobs.read_customers_current(spark, root).collect()}
+        assert rows == {i: "new" if i == 7 else f"n{i}" for i in range(200) if i != 8}
+
+
+def test_cdc_without_changes_has_no_table(spark, tmp_path):
+    assert jobs.read_customers_current(spark, str(tmp_path / "none")) is None
+    assert cdc.replaced_folders(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_each_order_and_status_pair_appears_once(spark, tmp_path):
+    """Statuses before, with and after their order, repeated rows, an order without status and one without id."""
+    folders = [str(tmp_path / x) for x in ("orders", "statuses", "out", "cp")]
+
+    def status(i, name):
+        return {"order_id": i, "order_status": name, "status_timestamp": "2026-03-01T11:00:00"}
+
+    waves = [
+        ([order(1), order(2)], [status(1, "placed"), status(5, "placed"), status(None, "placed")]),
+        ([order(5), order(9)], [status(1, "delivered"), status(5, "delivered")]),
+        ([order(1)], []),
+        ([], [status(2, "canceled"), status(2, "canceled")]),
+    ]
+    for i, (placed, statuses) in enumerate(waves):
+        write_json(folders[0], f"{i}.json", placed)
+        write_json(folders[1], f"{i}.json", statuses)
+        jobs.full_order_info_stream(spark, *folders)
+    placed, statuses = ([row for wave in waves for row in wave[side]] for side in (0, 1))
+    expected = sorted((s["order_id"], s["order_status"]) for s in statuses for o in placed if o["order_id"] == s["order_id"])
+    assert sorted((r.order_id, r.order_status) for r in jobs.read_full_order_info(spark, folders[2]).collect()) == expected
+
+
+def test_record_sent_again_after_its_window_is_one_row(spark, tmp_path):
+    landing, root, cp = (str(tmp_path / x) for x in ("in", "out", "cp"))
+    for day in (0, 30, 60):
+        write_json(landing, f"{day}.json", [order(1), order(100 + day)], mtime=1_700_000_000 + day * 86_400)
+        jobs.orders_dedup_stream(spark, landing, root, cp)
+    assert {r.order_id: (r.copies, r.first_file) for r in jobs.read_orders_dedup(spark, root).collect()} == {
+        1: (3, "0.json"), 100: (1, "0.json"), 130: (1, "30.json"), 160: (1, "60.json")
+    }
+
+
 def test_failing_rule_writes_nothing(spark, tmp_path):
     landing, gold, cp = str(tmp_path / "in"), str(tmp_path / "gold"), str(tmp_path / "cp")
     write_json(landing, "good.json", [order(1)])

@@ -80,6 +80,12 @@ def collapse_ties(marked: DataFrame, feed: ChangeFeed) -> DataFrame:
     return latest_by(marked, [*feed.keys, feed.sequence], [DELETED, *feed.tiebreak])
 
 
+def with_ends(collapsed: DataFrame, feed: ChangeFeed, bucket: Column | None = None, end: str = "__END_AT") -> DataFrame:
+    """Add the instant of each event's successor (null for a key's last one); events are unique per key and sequence."""
+    linked = with_neighbor(collapsed, list(feed.keys), [feed.sequence], [feed.sequence], "next", "__next_", bucket)
+    return linked.withColumnRenamed(f"__next_{feed.sequence}", end)
+
+
 def scd2(
     events: DataFrame,
     feed: ChangeFeed,
@@ -94,16 +100,8 @@ def scd2(
     tasks when finding each event's successor; see
     :func:`tidemark.operators.ordering.with_neighbor`.
     """
-    collapsed = collapse_ties(feed.mark(events), feed)
-    linked = with_neighbor(
-        collapsed, list(feed.keys), [feed.sequence], [feed.sequence], "next", "__next_", bucket
-    )
-    return (
-        linked.where(~F.col(DELETED))
-        .withColumn(start, F.col(feed.sequence))
-        .withColumnRenamed(f"__next_{feed.sequence}", end)
-        .drop(DELETED, *feed.control, *drop)
-    )
+    linked = with_ends(collapse_ties(feed.mark(events), feed), feed, bucket, end)
+    return linked.where(~F.col(DELETED)).withColumn(start, F.col(feed.sequence)).drop(DELETED, *feed.control, *drop)
 
 
 def as_of(events: DataFrame, feed: ChangeFeed, instant: Column, drop: Sequence[str] = ()) -> DataFrame:
