@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tidemark.operators.expectations import ExpectationFailed
-from tidemark.plans import refresh, schedule, silver
+from tidemark.plans import gold, orders, refresh, schedule, silver
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import schema_log
 from tidemark.sources.files import SchemaConflict, load_new_files, loaded_files, note_loaded_files, read_json_with_rescue
@@ -60,6 +60,40 @@ def test_a_broken_fail_rule_is_logged_and_adds_nothing(spark, feeds):
     assert {r.rule_name: r.passed_records for r in silver.counts_so_far(wh).filter("table_name = 'orders_silver'").collect()}["valid_id"] == 3
 
 
+def files_below(folder):
+    return {os.path.join(path, name) for path, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_gold_writes_only_what_new_rows_change(spark, feeds, monkeypatch):
+    landings, root = feeds
+    write_json(landings["order_feed"], "old.json", [order(7, "2026-02-01T00:00:00"), order(8, "2026-04-30T23:59:59.9")])
+    refresh.refresh(spark, landings, root)
+    wh = Warehouse(spark, root)
+    before = files_below(wh.path("gold", "orders_by_date")) | files_below(wh.path("gold", "full_order_info"))
+    write_json(landings["order_feed"], "b.json", [order(4, "2026-03-01T00:00:00", region=None), order(5, "2026-04-30T00:00:00")])
+    # One status of an earlier order and one of a new order.
+    write_json(landings["status_feed"], "b.json", [{"order_id": i, "order_status": "canceled", "status_timestamp": "2026-05-02T00:00:00"} for i in (7, 4)])
+    with monkeypatch.context() as patched:  # cut off before the update is noted
+        patched.setattr(gold, "set_properties", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.refresh(spark, landings, root)
+    write_json(landings["status_feed"], "c.json", [{"order_id": 5, "order_status": "delivered", "status_timestamp": "2026-05-02T00:00:00"}])
+    for _ in range(2):
+        refresh.refresh(spark, landings, root)
+    gone = before - files_below(wh.path("gold", "orders_by_date")) - files_below(wh.path("gold", "full_order_info"))
+    assert {path.split("order_date=")[1].split("/")[0] for path in gone} == {"2026-03-01", "2026-04-30"}
+
+    placed, statuses = wh.table("silver", "orders_silver"), wh.table("silver", "status_silver")
+    info = orders.full_order_info_from(statuses, placed)
+    for table, expected in {
+        "orders_by_date": orders.orders_by_date_from(placed), "full_order_info": info,
+        "cancelled_orders": orders.cancelled_orders_from(info), "delivered_orders": orders.delivered_orders_from(info),
+    }.items():
+        assert expected.count() > 0
+        for found in (wh.table("gold", table), spark.table(f"gold.{table}")):
+            assert sorted(map(str, found.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_full_refresh_keeps_protected_history(spark, feeds):
     landings, root = feeds
     refresh.refresh(spark, landings, root)

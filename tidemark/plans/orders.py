@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import hours_between, parse_event_time, utc_instant, whole_days_between
@@ -118,6 +118,22 @@ def full_order_info_from(status_silver: DataFrame, orders_silver: DataFrame) ->
     )
 
 
+def new_order_info_from(status_silver: DataFrame, orders_silver: DataFrame, new: Column) -> DataFrame:
+    """The pairs of :func:`full_order_info_from` in which the event, the order or both are ``new``.
+
+    Of the other rows only those between the smallest and the largest new order
+    id are read, so the scan skips old files where ids rise with time.
+    """
+    events, placed = status_silver.where(new), orders_silver.where(new)
+
+    def near(rows: DataFrame, others: DataFrame) -> DataFrame:
+        low, high = others.agg(F.min("order_id"), F.max("order_id")).first()
+        return rows.where(F.col("order_id").between(low, high))
+
+    late_orders = full_order_info_from(near(status_silver.where(~new), placed), placed)
+    return full_order_info_from(events, near(orders_silver, events)).unionByName(late_orders)
+
+
 def cancelled_orders_from(full_info: DataFrame) -> DataFrame:
     return full_info.where(F.col("order_status") == "canceled").withColumn(
         "days_to_cancel", whole_days_between("order_timestamp", "order_status_timestamp")

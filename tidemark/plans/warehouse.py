@@ -116,11 +116,18 @@ class Warehouse:
         self.register(ns, table)
         return self.table(ns, table)
 
+    def write_update(self, ns: str, table: str, df: DataFrame, number: int) -> DataFrame:
+        """Write the rows that one update adds to the folder ``update_no=number`` of the table; returns these rows."""
+        folder = f"{self.path(ns, table)}/update_no={number}"
+        df.write.mode("overwrite").parquet(folder)
+        self.register(ns, table, partitioned=True)
+        return self.spark.read.parquet(folder)
+
     def table(self, ns: str, table: str) -> DataFrame:
         """The table's current files, read by path (independent of what the catalog points to)."""
         return self.spark.read.parquet(self.path(ns, table))
 
     def counts(self) -> DataFrame:
-        """One row per table: table_name and row_count."""
-        found = [self.table(ns, t).agg(F.lit(t).alias("table_name"), F.count("*").alias("row_count")) for ns, t in TABLES]
-        return self.spark.createDataFrame([row for df in found for row in df.collect()], "table_name string, row_count bigint")
+        """One row per table: table_name and row_count, 0 for tables that don't exist yet."""
+        found = [(t, read_if_any(self.spark, self.path(ns, t))) for ns, t in TABLES]
+        return self.spark.createDataFrame([(t, df.count() if df else 0) for t, df in found], "table_name string, row_count bigint")
