@@ -66,6 +66,16 @@ def test_near_duplicates_equal_brute_force(docs, n, percent):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_without_an_id_join_their_group(spark):
+    words = [f"w{i}" for i in range(75)]
+    near, other = " ".join([*words[:74], "x"]), " ".join(f"v{i}" for i in range(75))
+    rows = [(None, near), (None, near), (None, " ".join(["y", *words[1:]])), (4, " ".join(words)), (4, other), (9, other + " z"), (None, None)]
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, ((r.doc_id, r.component_id) for r in found))) == sorted(
+        map(str, [(None, 4), (None, 4), (None, 4), (4, 4), (4, 4), (9, 4), (None, None)])
+    )
+
+
 def test_index_keys_meet_for_every_pair_within_the_budget():
     draw = np.random.default_rng(0)
     for size in (10, 11, 19, 40, 200):

@@ -98,38 +98,40 @@ def _fingerprints(words: int):
     def run(batches):
         for batch in batches:
             sizes, ids, sketches = [], [], []
-            for grams in _gram_sets(batch.column(1), words):
+            for grams in _gram_sets(batch.column(2), words):
                 sizes.append(len(grams))
                 ids.append(_set_id(grams) if len(grams) else None)
                 odd = np.bincount((grams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
                 sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                    batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                     list_array(np.concatenate(sketches), [SKETCH_WORDS] * len(sketches)),
                 ],
-                ["doc_id", "n_shingles", "set_id", "sketch"],
+                ["doc_id", "text_key", "n_shingles", "set_id", "sketch"],
             ) if len(batch) else pa.RecordBatch.from_pylist([], OUT_FINGERPRINTS)
 
     return run
 
 
 OUT_FINGERPRINTS = pa.schema(
-    [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64()))]
+    [("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64()))]
 )
 
 
 def _index(words: int, percent: int):
-    """Each set's id and the keys that it is indexed under."""
+    """Each set's id and the keys that it is indexed under, once a task however many texts have this set."""
 
     def run(batches):
+        seen = set()
         for batch in batches:
             ids, keys = [], []
             for grams in _gram_sets(batch.column(0), words):
-                if len(grams):
+                if len(grams) and (set_id := _set_id(grams)) not in seen:
+                    seen.add(set_id)
                     bands = size_bands(percent, 1 << len(grams).bit_length())
                     band = next(i for i, (hi, _) in enumerate(bands) if hi >= len(grams))
-                    ids.append(_set_id(grams))
+                    ids.append(set_id)
                     keys.append(np.concatenate([index_keys(grams, i, bands[i][1]) for i in (band, band + 1)]))
             if ids:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), list_array(np.concatenate(keys).view(np.int64), [len(x) for x in keys])], ["set_id", "keys"])
@@ -180,8 +182,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     share a group. A row without an id keeps its null and takes its group's
     component_id. An empty table gives an empty table.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, set_id long, sketch array<long>"
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, sketch array<long>"
     prints = stored(docs.mapInArrow(_fingerprints(words), schema), "fingerprints")
 
     key = Window.partitionBy("key")
@@ -189,12 +191,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     index = docs.select("text").mapInArrow(_index(words, percent), "set_id long, keys array<long>")
     groups = index.select(F.explode("keys").alias("key"), "set_id").withColumns({"low": F.min("set_id").over(key), "high": F.max("set_id").over(key)})
     shared = groups.filter("low < high").select("key", "set_id").distinct()
-    known = prints.select("set_id", F.col("n_shingles").alias("n"), "sketch", "doc_id").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+    # One row stands for each set; its text is found by id and hash, as ids can be missing or repeated.
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    known = prints.filter("set_id is not null").groupBy("set_id").agg(
+        F.min(place).alias("place"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
     )
-    shared = stored(shared.join(known, "set_id"), "shared")
-    wanted = shared.select("doc_id", "set_id").distinct()
-    sets = stored(docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(_sets_by_id(words), "set_id long, grams array<long>").dropDuplicates(["set_id"]), "sets")
+    shared = stored(shared.join(known, "set_id").select("key", "set_id", "n", "sketch", "place.doc_id", "place.text_key"), "shared")
+    wanted = shared.select("set_id", F.col("doc_id").alias("id"), F.col("text_key").alias("hash")).distinct()
+    found = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("hash"))).select("set_id", "text")
+    sets = stored(found.mapInArrow(_sets_by_id(words), "set_id long, grams array<long>").dropDuplicates(["set_id"]), "sets")
 
     links = _links(docs.sparkSession, shared, sets, percent)
     roots = connected_components(links).withColumnRenamed("node", "set_id")
