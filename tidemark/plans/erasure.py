@@ -1,9 +1,10 @@
-"""Erase the personal data of deleted customers from every stored table.
+"""Erase the personal data of deleted customers from the stored customer changes.
 
 The delete markers stay, with customer id, time and operation: without them an
 older change that is read again would bring the customer back. Erased changes
 have no email, so the customer rules keep them out of the clean table and the
-history.
+history. Tables fed by a change stream keep replaced folders, which
+:func:`tidemark.streaming.cdc.replaced_folders` lists for deletion.
 """
 
 from __future__ import annotations
