@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import stored
+from tidemark.llm.blocks import stored, temporary
 
 #: So many of the most frequent words are ordered by their counts; all others come before them.
 RANKED_WORDS = 1 << 16
@@ -91,10 +91,17 @@ def _matched(ends: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     sets = lines.withColumn("b", bit).filter(
         F.getbit(F.element_at(members, (F.shiftright("b", 6) + 1).cast("int")), (F.col("b") % 64).cast("int")) == 1
     )
-    sets = stored(sets.join(wanted, "line", "left_semi").select("line", "words").dropDuplicates(["line"]), "sets")
-    both = ends.join(sets.toDF("earlier", "x"), "earlier").join(sets.toDF("later", "y"), "later")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.filter(common >= _overlap_needed(F.size("x"), F.size("y"), percent)).select(F.col("later").alias("line")).distinct()
+    sets = sets.join(wanted, "line", "left_semi").select("line", "words").dropDuplicates(["line"])
+    with temporary(sets, "sets") as sets:
+        both = ends.join(sets.toDF("earlier", "x"), "earlier").join(sets.toDF("later", "y"), "later")
+        common = F.size(F.array_intersect("x", "y"))
+        similar = both.filter(common >= _overlap_needed(F.size("x"), F.size("y"), percent))
+        return stored(similar.select(F.col("later").alias("line")).distinct(), "matched")
+
+
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    """Each pair once, with the number of words under which its lines met."""
+    return met.filter("earlier is not null").groupBy("earlier", "later").count()
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10) -> DataFrame:
@@ -137,16 +144,18 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 10)
     centred = many.select(member.alias("y"), F.min(member).over(Window.partitionBy("word", band)).alias("x"))
     centred = centred.select(F.when(sharing, F.col("x.line")).alias("earlier"), F.col("y.line").alias("later"), "y.n", "y.place", "y.sketch", "y.word")
 
-    met = stored(pairs.unionByName(centred, allowMissingColumns=True), "pairs")
-    ends = stored(met.filter("earlier is not null").groupBy("earlier", "later").count(), "ends")
-    closest = ends.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
-    matched = stored(_matched(stored(closest.select("earlier", "later"), "ends"), docs, percent), "matched")
-
-    rows = met.filter("word is not null").select(F.col("later").alias("line"), "n", "place", "sketch", "word")
-    left = rows.join(matched, "line", "left_anti")
-    pairs = left.alias("y").join(rows.alias("x"), sharing).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
-    pairs = pairs.union(ends.select("earlier", "later").join(matched, F.col("later") == F.col("line"), "left_anti")).distinct()
-    matched = matched.union(stored(_matched(stored(pairs, "ends"), docs, percent), "matched"))
+    met = pairs.unionByName(centred, allowMissingColumns=True)
+    with temporary(met, "pairs") as met, temporary(_distinct_pairs(met), "ends") as ends:
+        closest = ends.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+        with temporary(closest.select("earlier", "later"), "closest") as closest:
+            matched = _matched(closest, docs, percent)
+
+        rows = met.filter("word is not null").select(F.col("later").alias("line"), "n", "place", "sketch", "word")
+        left = rows.join(matched, "line", "left_anti")
+        pairs = left.alias("y").join(rows.alias("x"), sharing).select(F.col("x.line").alias("earlier"), F.col("y.line").alias("later"))
+        pairs = pairs.union(ends.select("earlier", "later").join(matched, F.col("later") == F.col("line"), "left_anti")).distinct()
+        with temporary(pairs, "others") as others:
+            matched = matched.union(_matched(others, docs, percent))
 
     place = F.struct("doc_id", "line_no")
     repeats = lines.groupBy("set_id").agg(F.min(place).alias("line"), F.count("*").alias("times"))
