@@ -9,7 +9,7 @@ from tidemark.session import local_session
 
 FEED_TABLES = (
     "order_feed", "status_feed", "customer_feed", "employee_feed", "product_files",
-    "product_catalog", "catalog_updates",
+    "product_catalog", "catalog_updates", "order_item_feed", "shipment_feed",
 )
 
 
