@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import hours_between, utc_instant
 from tidemark.operators.ordering import latest_by
 from tidemark.plans import orders, products
-from tidemark.session import use_utc, workspace
+from tidemark.session import store_table, use_utc
 from tidemark.sources.feeds import read_table
 
 LANDING_ORDER = ("arrived_at", "file_path", "line_no")
@@ -112,16 +112,9 @@ def _last_order(silver: DataFrame) -> Column:
     return utc_instant(last) if last else F.lit(None).cast("timestamp")
 
 
-def _written(result: DataFrame, name: str) -> DataFrame:
-    """A table written to a new location and read back."""
-    target = workspace(result.sparkSession, name)
-    result.write.mode("errorifexists").parquet(target)
-    return result.sparkSession.read.schema(result.schema).parquet(target)
-
-
 def run_revenue_by_date(spark: SparkSession, folder: str) -> DataFrame:
     silver = orders.silver_orders(spark, folder, ("order_id", "order_timestamp", "store_region", *LANDING_ORDER))
-    return _written(revenue_by_date_from(silver, current_items(spark, folder)), "revenue_by_date")
+    return store_table(revenue_by_date_from(silver, current_items(spark, folder)), "revenue_by_date")
 
 
 def run_restock_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +126,7 @@ def run_restock_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return products_bought_together_from(_written(baskets_from(current_items(spark, folder)), "baskets"))
+    return products_bought_together_from(store_table(baskets_from(current_items(spark, folder)), "baskets"))
 
 
 def run_delivery_by_site(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "tidemark", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -68,3 +68,10 @@ def is_missing_table(exc: Exception) -> bool:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, below :func:`checkpoint_root`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store_table(result: DataFrame, name: str) -> DataFrame:
+    """A table written to a new :func:`workspace` folder and read back."""
+    target = workspace(result.sparkSession, name)
+    result.write.mode("errorifexists").parquet(target)
+    return result.sparkSession.read.schema(result.schema).parquet(target)
