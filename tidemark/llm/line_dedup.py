@@ -30,6 +30,7 @@ RANK_SLOTS = 1 << 18
 #: Up to so many lines that share a word are compared pair by pair.
 FEW_LINES = 64
 FILTER_BITS = 1 << 22
+SKETCH_LONGS = 4
 
 
 def _fixed_array(values: Iterable[int]) -> Column:
@@ -92,13 +93,31 @@ def _matched(ends: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         F.getbit(F.element_at(members, (F.shiftright("b", 6) + 1).cast("int")), (F.col("b") % 64).cast("int")) == 1
     )
     sets = sets.join(wanted, "line", "left_semi").select("line", "words").dropDuplicates(["line"])
+    sets = sets.select("line", "words", F.size("words").alias("n"), _wide_sketch().alias("sketch"))
     with temporary(sets, "sets") as sets:
-        both = ends.join(sets.toDF("earlier", "x"), "earlier").join(sets.toDF("later", "y"), "later")
-        common = F.size(F.array_intersect("x", "y"))
-        similar = both.filter(common >= _overlap_needed(F.size("x"), F.size("y"), percent))
+        # Most pairs end here, before any word set travels.
+        x, y = (sets.select(F.col("line").alias(end), F.struct("n", "sketch").alias(t)) for end, t in (("earlier", "x"), ("later", "y")))
+        needed = _overlap_needed(F.col("x.n"), F.col("y.n"), percent)
+        differing = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS))
+        near = ends.join(x, "earlier").join(y, "later").filter(differing <= F.col("x.n") + F.col("y.n") - 2 * needed)
+        near = near.select("earlier", "later", needed.alias("needed"))
+        words = sets.select("line", "words")
+        both = near.join(words.toDF("later", "y"), "later").join(words.toDF("earlier", "x"), "earlier")
+        similar = both.filter(F.size(F.array_intersect("x", "y")) >= F.col("needed"))
         return stored(similar.select(F.col("later").alias("line")).distinct(), "matched")
 
 
+def _wide_sketch() -> Column:
+    """Longs with one bit flipped for each word; two sets differ in at least as many words as their sketches in bits."""
+    return F.array(*[
+        F.expr(
+            f"aggregate(filter(words, word -> (shiftright(word, 6) & {SKETCH_LONGS - 1}) = {i}), 0L, "
+            "(bits, word) -> bits ^ shiftleft(1L, cast(shiftright(word, 8) & 63 as int)))"
+        )
+        for i in range(SKETCH_LONGS)
+    ])
+
+
 def _distinct_pairs(met: DataFrame) -> DataFrame:
     """Each pair once, with the number of words under which its lines met."""
     return met.filter("earlier is not null").groupBy("earlier", "later").count()
