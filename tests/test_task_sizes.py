@@ -27,3 +27,8 @@ def shuffled_by(df):
 
 def test_parts_of_silver_status_grow_in_number(spark, medium, small_parts):
     assert orders.run_status_silver(spark, medium).rdd.getNumPartitions() == parts(spark, medium, "status_feed")
+
+
+def test_status_durations_shuffle_events_once(spark, medium, small_parts):
+    keys = shuffled_by(order_reports.run_order_status_durations(spark, medium))
+    assert sorted(keys) == ["order_id", "order_id, event_day"]

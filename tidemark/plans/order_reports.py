@@ -18,7 +18,7 @@ from tidemark.functions.timestamps import (
 from tidemark.operators.ordering import latest_by, upsert_latest, with_neighbor
 from tidemark.plans import orders
 from tidemark.session import use_utc, workspace
-from tidemark.sources.feeds import ORDER_COLUMNS, STATUS_COLUMNS, read_landed, read_table
+from tidemark.sources.feeds import ORDER_COLUMNS, read_landed, read_table, spread
 
 # Status names counted by the daily funnel, with their output column names.
 FUNNEL_STEPS = (
@@ -34,10 +34,15 @@ LATE_AFTER_SECONDS = 86_400
 
 
 def status_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver status events with a timestamp, with landing lineage for ordering."""
-    lines = read_landed(spark, folder, "status_feed", STATUS_COLUMNS)
-    ev = orders.status_silver_from(lines, with_lineage=True)
-    return ev.where(F.col("order_status_timestamp").isNotNull()).withColumn("arrived_at", as_instant("arrived_at"))
+    """Silver status events with a timestamp, with landing lineage for ordering.
+
+    They are shuffled once, by order and ``event_day``. Copies of a line, and the
+    events of an order's day, then lie in one part, and a hot order in many.
+    """
+    feed = read_table(spark, folder, "status_feed")
+    ev = orders.status_silver_from(feed, with_lineage=True).where(F.col("order_status_timestamp").isNotNull())
+    ev = ev.withColumns({"arrived_at": as_instant("arrived_at"), "event_day": F.to_date("order_status_timestamp")})
+    return spread(ev, feed.count(), ("order_id", "event_day")).distinct()
 
 
 EVENT_ORDER = ("order_status_timestamp", "arrived_at", "file_path", "line_no")
@@ -56,9 +61,9 @@ def order_latest_status_from(events: DataFrame) -> DataFrame:
 def order_status_durations_from(events: DataFrame) -> DataFrame:
     """Consecutive status events per order; a hot order is split by day of the event."""
     linked = with_neighbor(
-        events.select("order_id", "order_status", *EVENT_ORDER),
+        events.select("order_id", "order_status", "event_day", *EVENT_ORDER),
         ["order_id"], list(EVENT_ORDER), ["order_status", "order_status_timestamp"], "next", "to_",
-        bucket=F.to_date("order_status_timestamp"),
+        bucket=F.col("event_day"),
     )
     return linked.where(F.col("to_order_status_timestamp").isNotNull()).select(
         "order_id",
