@@ -32,3 +32,8 @@ def test_parts_of_silver_status_grow_in_number(spark, medium, small_parts):
 def test_status_durations_shuffle_events_once(spark, medium, small_parts):
     keys = shuffled_by(order_reports.run_order_status_durations(spark, medium))
     assert sorted(keys) == ["order_id", "order_id, event_day"]
+
+
+def test_status_transitions_shuffle_events_once(spark, medium, small_parts):
+    keys = shuffled_by(order_reports.run_status_transitions(spark, medium))
+    assert sorted(keys) == ["from_status, to_status", "order_id", "order_id, event_day"]
