@@ -37,3 +37,9 @@ def test_status_durations_shuffle_events_once(spark, medium, small_parts):
 def test_status_transitions_shuffle_events_once(spark, medium, small_parts):
     keys = shuffled_by(order_reports.run_status_transitions(spark, medium))
     assert sorted(keys) == ["from_status, to_status", "order_id", "order_id, event_day"]
+
+
+def test_latest_status_is_found_within_days_first(spark, medium, small_parts):
+    events = order_reports.status_events(spark, medium)
+    assert events.rdd.getNumPartitions() == parts(spark, medium, "status_feed")
+    assert sorted(shuffled_by(order_reports.order_latest_status_from(events))) == ["order_id", "order_id, event_day"]

@@ -49,11 +49,12 @@ EVENT_ORDER = ("order_status_timestamp", "arrived_at", "file_path", "line_no")
 
 
 def order_latest_status_from(events: DataFrame) -> DataFrame:
-    """Latest status per order (one aggregate; a bulk order is reduced map-side)."""
-    latest = F.max_by(
-        F.struct("order_status", "order_status_timestamp"), F.struct(*EVENT_ORDER)
+    """Latest status per order, from the latest of each of its days; events of equal time share a day."""
+    state = F.struct("order_status", "order_status_timestamp")
+    daily = events.groupBy("order_id", "event_day").agg(
+        F.max_by(state, F.struct(*EVENT_ORDER)).alias("w"), F.count(F.lit(1)).alias("events")
     )
-    return events.groupBy("order_id").agg(latest.alias("w"), F.count(F.lit(1)).alias("events")).select(
+    return daily.groupBy("order_id").agg(F.max_by("w", "event_day").alias("w"), F.sum("events").alias("events")).select(
         "order_id", "w.order_status", "w.order_status_timestamp", "events"
     )
 
