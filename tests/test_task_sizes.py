@@ -43,3 +43,7 @@ def test_latest_status_is_found_within_days_first(spark, medium, small_parts):
     events = order_reports.status_events(spark, medium)
     assert events.rdd.getNumPartitions() == parts(spark, medium, "status_feed")
     assert sorted(shuffled_by(order_reports.order_latest_status_from(events))) == ["order_id", "order_id, event_day"]
+
+
+def test_breaches_of_open_orders_use_the_same_small_parts(spark, medium, small_parts):
+    assert sorted(shuffled_by(trends.run_status_sla_breaches(spark, medium))) == ["order_id", "order_id, event_day"]
