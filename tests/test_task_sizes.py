@@ -47,3 +47,9 @@ def test_latest_status_is_found_within_days_first(spark, medium, small_parts):
 
 def test_breaches_of_open_orders_use_the_same_small_parts(spark, medium, small_parts):
     assert sorted(shuffled_by(trends.run_status_sla_breaches(spark, medium))) == ["order_id", "order_id, event_day"]
+
+
+def test_backlog_shuffles_events_by_order_and_day_only(spark, medium, small_parts):
+    keys = shuffled_by(trends.run_open_orders_by_day(spark, medium))
+    assert not [k for k in keys if "file_path" in k]
+    assert "order_id, event_day" in keys

@@ -84,7 +84,7 @@ def open_orders_by_day_from(events: DataFrame) -> DataFrame:
     the backlog, so no order is repeated for the days it waits.
     """
     last = F.max_by(F.struct("order_status"), F.struct(*order_reports.EVENT_ORDER))["order_status"]
-    ends = events.groupBy("order_id", F.to_date("order_status_timestamp").alias("entered")).agg(last.alias("order_status"))
+    ends = events.groupBy("order_id", F.col("event_day").alias("entered")).agg(last.alias("order_status"))
     ends = ends.withColumn("left", F.lead("entered").over(Window.partitionBy("order_id").orderBy("entered")))
     move = F.explode(F.array(
         F.struct(F.col("entered").alias("status_date"), F.lit(1).alias("change")),
