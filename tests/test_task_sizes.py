@@ -53,3 +53,8 @@ def test_backlog_shuffles_events_by_order_and_day_only(spark, medium, small_part
     keys = shuffled_by(trends.run_open_orders_by_day(spark, medium))
     assert not [k for k in keys if "file_path" in k]
     assert "order_id, event_day" in keys
+
+
+def test_lines_that_wait_for_their_order_are_shuffled_by_day(spark, medium, small_parts):
+    keys = shuffled_by(order_reports.run_status_before_order(spark, medium))
+    assert "order_id, landing_day" in keys and not [k for k in keys if "file_path" in k]

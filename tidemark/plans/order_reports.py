@@ -108,11 +108,26 @@ def orders_without_status_from(orders_silver: DataFrame, status_silver: DataFram
     )
 
 
-def status_before_order_from(order_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
-    """Status lines that landed before any line of their order."""
-    landed = order_lines.groupBy("order_id").agg(F.min("arrived_at").alias("order_landed_at"))
-    s = status_lines.select("order_id", "file_path", "line_no", F.col("arrived_at").alias("status_landed_at"))
-    j = s.join(landed, "order_id", "inner").where(F.col("status_landed_at") < F.col("order_landed_at"))
+def status_before_order_from(order_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
+    """Status lines that landed before any line of their order.
+
+    Orders with such lines are found first. They meet their lines day by day, so
+    that a hot order's lines never lie in one part.
+    """
+    landings = order_feed.select("order_id", F.col("arrived_at").alias("order_landed_at")).unionByName(
+        status_feed.select("order_id", F.col("arrived_at").alias("first_status_at")), allowMissingColumns=True
+    )
+    waited = landings.groupBy("order_id").agg(
+        F.min("order_landed_at").alias("order_landed_at"), F.min("first_status_at").alias("first_status_at")
+    ).where(F.col("first_status_at") < F.col("order_landed_at"))
+    days = F.sequence(F.to_date("first_status_at"), F.to_date("order_landed_at"))
+    waited = waited.select("order_id", F.explode(days).alias("landing_day"), "order_landed_at")
+
+    lines = status_feed.select(
+        "order_id", "file_path", "line_no", F.col("arrived_at").alias("status_landed_at"), F.to_date("arrived_at").alias("landing_day")
+    )
+    lines = spread(lines, status_feed.count(), ("order_id", "landing_day")).distinct()
+    j = lines.join(waited, ["order_id", "landing_day"]).where(F.col("status_landed_at") < F.col("order_landed_at"))
     return j.select(
         "order_id", "file_path", "line_no",
         as_instant("status_landed_at").alias("status_landed_at"),
@@ -310,8 +325,7 @@ def run_orders_without_status(spark: SparkSession, folder: str) -> DataFrame:
 def run_status_before_order(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return status_before_order_from(
-        read_table(spark, folder, "order_feed").select("order_id", "arrived_at"),
-        read_landed(spark, folder, "status_feed", ["order_id"]),
+        read_table(spark, folder, "order_feed"), read_table(spark, folder, "status_feed"),
     )
 
 
