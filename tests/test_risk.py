@@ -41,3 +41,10 @@ def test_binned_auc_on_known_ranking(spark):
     df = spark.createDataFrame([(0.1, 0.0), (0.2, 0.0), (0.8, 1.0), (0.9, 1.0), (0.5, 1.0), (0.6, 0.0)],
                                "cancel_probability double, label double")
     assert abs(risk.binned_auc(df) - 8 / 9) < 1e-9
+
+
+def test_fitting_reads_stored_rows(spark, small, monkeypatch):
+    trained, fit = [], risk.fit
+    monkeypatch.setattr(risk, "fit", lambda train: trained.append(train) or fit(train))
+    risk.run_cancellation_risk_scores(spark, small)
+    assert "Exchange" not in trained[0]._jdf.queryExecution().executedPlan().toString()

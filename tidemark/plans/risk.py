@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import customers, order_reports, orders
-from tidemark.session import use_utc, workspace
+from tidemark.session import store_table, use_utc, workspace
 from tidemark.sources.feeds import ORDER_COLUMNS, read_landed
 
 FINISHED = ("delivered", "canceled")
@@ -158,7 +158,8 @@ def run_cancellation_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     order_features(current, events).write.parquet(path)
     feats = spark.read.parquet(path)
     events = order_reports.status_events(spark, folder)
-    latest = order_reports.order_latest_status_from(events)
+    latest = store_table(order_reports.order_latest_status_from(events), "latest-status")
     finished, open_ = labelled(feats, latest, events)
-    model = fit(finished)
+    # Fitting reads its rows many times, so their joins run once, into a table.
+    model = fit(store_table(finished, "risk-snapshots"))
     return score(model, open_)
