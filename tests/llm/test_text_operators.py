@@ -174,6 +174,14 @@ def test_bpe_equals_the_library(docs):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_decoding_takes_no_memory_in_python_workers(spark):
+    ranks = default_ranks()
+    rows = [(0, ([ranks[b"a"], ranks[b"b"]], [1, 2])), (1, ([], [])), (2, None)]
+    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, tokens struct<ids: array<int>, ends: array<int>>"), ranks)
+    assert "EvalPython" not in decoded._jdf.queryExecution().toString()
+    assert {r.doc_id: r.decoded and bytes(r.decoded) for r in decoded.collect()} == {0: b"ab", 1: b"", 2: None}
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     rows = [(3, "u", "same"), (1, "u\r\nx", "same"), (2, None, None), (None, "u", "same"), (9, "u", "é" * 70000)]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")

@@ -6,7 +6,7 @@ where a token piece begins. Its steps are functions from state to state, and
 composing functions is associative, so the states at all characters come from a
 blocked prefix scan over a composition table. The pieces' slices go to a cached
 pair merge, once for each distinct piece of a block. Each token's end in the
-text's bytes is kept, and decoding puts the tokens' bytes back at these places.
+text's bytes is kept. Decoding looks up each token's bytes and joins them.
 
 The pieces are those of the pattern
 ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``.
@@ -17,12 +17,13 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,9 @@ DONE, IN_OTHER, IN_LETTERS, IN_NUMBERS, IN_SPACE, JOINING, ONE_LEFT, TWO_LEFT =
 SCAN_WIDTH = 64
 #: Longer pieces, such as long runs without spaces, are merged with a heap.
 SHORT_PIECE = 100
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+#: Texts are encoded in blocks of about so many bytes, as the arrays on the way take some fifty times as much.
+ENCODED_BYTES = 1 << 18
 NO_RANK = 1 << 30
 
 
@@ -267,7 +270,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def tokens(batches):
         # One output batch a block: the ids of a whole input batch would be several times its size.
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), ENCODED_BYTES):
                 ids, ends, counts = encode_block(block, shared.value)
                 found = pa.StructArray.from_arrays([list_array(ids, counts), list_array(ends, counts)], ["ids", "ends"])
                 rows = batch.slice(block.first, len(block))
@@ -276,23 +279,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return others.mapInArrow(tokens, schema)
 
 
+def _by_id(values: Iterable[str]) -> Column:
+    """A literal array with a text for each id; the optimiser splits it once."""
+    return F.split(F.lit(",".join(values)), ",")
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Turn ``tokens`` back into the text's bytes, as the binary column ``decoded``; null tokens give null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
-
-    @F.arrow_udf("binary")
-    def decoded(tokens: pa.Array) -> pa.Array:
-        out, vocabulary = [], shared.value
-        for ids, ends in zip(tokens.field("ids"), tokens.field("ends")):
-            if not ids.is_valid:
-                out.append(None)
-                continue
-            ids, ends = ids.values.to_numpy(), ends.values.to_numpy().astype(np.int64)
-            text = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
-            sizes = vocabulary.offsets[ids + 1] - vocabulary.offsets[ids]
-            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            text[np.repeat(ends - sizes, sizes) + within] = ragged_take(vocabulary.bytes, vocabulary.offsets, ids)
-            out.append(text.tobytes())
-        return pa.array(out, pa.binary())
-
-    return encoded.withColumn("decoded", decoded("tokens"))
+    """Turn ``tokens`` back into the text's bytes, as the binary column ``decoded``; null tokens give null.
+
+    Only DataFrame functions are used, so decoding needs no memory beside a row's own.
+    """
+    tokens = dict(map(reversed, ranks.items()))
+    parts = _by_id(tokens.get(i, b"").hex() for i in range(max(tokens) + 1))
+    return encoded.withColumn("decoded", F.unhex(F.array_join(F.transform("tokens.ids", lambda i: parts[i]), "")))
+
+
+def id_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of a list as little-endian 32-bit integers, one after the other."""
+    parts = _by_id(i.to_bytes(4, "little").hex() for i in range(max(ranks.values()) + 1))
+    return F.unhex(F.array_join(F.transform(ids, lambda i: parts[i]), ""))

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidemark.llm import bpe, fluency, language, line_dedup, main_text, mixing, neighbours, quality_model, rules, shingle_join, warc
 from tidemark.session import workspace
@@ -34,12 +31,6 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     return rules.judge(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "quality.*")
 
 
-@F.arrow_udf(StringType())
-def _sha256_of_ids(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids], pa.string())
-
-
 def default_ranks() -> dict[bytes, int]:
     """The ranks of the multilingual byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -52,7 +43,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids("tokens.ids").alias("ids_sha256"),
+        F.sha2(bpe.id_bytes(F.col("tokens.ids"), ranks), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
