@@ -7,7 +7,7 @@ import time
 import pytest
 
 from tidemark.streaming import bronze, cdc, jobs
-from tidemark.streaming.ingest import ResetNotAllowed
+from tidemark.streaming.ingest import LISTING_TASKS, ResetNotAllowed
 
 
 def write_json(folder, name, rows, mtime=None):
@@ -24,6 +24,17 @@ def order(i, ts="2026-03-01T10:00:00", cust=1, region="North", flag="Y"):
     return {"order_id": i, "order_timestamp": ts, "customer_id": cust, "store_region": region, "notifications": flag}
 
 
+def test_tasks_that_look_up_files_do_not_grow_with_the_files(spark, tmp_path):
+    for i in range(60):
+        write_json(str(tmp_path / "in"), f"{i}.json", [order(i)])
+    before = spark.conf.get(LISTING_TASKS)
+    stream = bronze.ingest_orders(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "cp"))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(stream.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 60 and spark.conf.get(LISTING_TASKS) == before
+
+
 def test_bronze_restart_loses_and_duplicates_nothing(spark, tmp_path):
     landing, table, cp = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "cp")
     write_json(os.path.join(landing, "a"), "f.json", [order(1), order(2)])
